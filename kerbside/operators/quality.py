@@ -122,7 +122,7 @@ def profile_types(df: DataFrame, table_name: str) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, StringType):
             s = F.trim(c)
-            date_only = F.when(s.rlike(DATE_TEXT), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+            date_only = F.when(s.rlike(DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
             ts_ok = F.coalesce(date_only.isNotNull(), F.lit(False)) | F.coalesce(
                 F.when(s.rlike(DATE_TIME_TEXT), s.try_cast("timestamp_ntz")).isNotNull(), F.lit(False)
             )

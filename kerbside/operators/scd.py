@@ -24,22 +24,18 @@ _T, _S = "t", "s"
 _T_HERE, _S_HERE = "_kb_t", "_kb_s"
 
 
-class DuplicateKeyError(RuntimeError):
-    """A merge source holds two differing rows for one key."""
-
-
 def require_unique(df: DataFrame, key: str, what: str) -> DataFrame:
     """``df`` unchanged, but the job fails when a non-NULL ``key`` has two rows.
 
     The check is part of the plan (no extra job): the window shares the
     shuffle on ``key`` with the merge join that follows.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
+    counted = df.withColumn("_kb_dupes", F.count(F.lit(1)).over(Window.partitionBy(key)))
     guard = F.when(
-        F.col(key).isNotNull() & (n > 1),
+        F.col(key).isNotNull() & (F.col("_kb_dupes") > 1),
         F.raise_error(F.concat(F.lit(f"{what}: duplicate key {key}="), F.col(key).cast("string"))),
     )
-    return df.where(guard.isNull())
+    return counted.where(guard.isNull()).drop("_kb_dupes")
 
 
 def _full_join(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

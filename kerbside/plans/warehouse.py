@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from kerbside import tables as T
 from kerbside.functions.cleanse import to_cents
-from kerbside.operators.lookups import lookup, sized
-from kerbside.operators.merge import upsert
+from kerbside.operators.lookups import lookup, lookup_as_of, open_to_past, sized
+from kerbside.operators.merge import delete_where, upsert
 from kerbside.operators.scd import OPEN_END, first_load, scd1_merge, scd2_merge
+from kerbside.plans.reports import DATE_ATTRS, LOCATION_ATTRS, summarize_monthly
 from kerbside.plans.staging import refresh_staging, rows_table
 from kerbside.sources.catalog import Warehouse
 
@@ -210,7 +211,7 @@ class Dimensions:
         return cls(*frames, *counts)
 
 
-def _distinct_with_counts(df: DataFrame, cols: list[str], key: str) -> DataFrame:
+def distinct_with_counts(df: DataFrame, cols: list[str], key: str) -> DataFrame:
     """Distinct rows of ``df`` with, per ``key``: staged rows and differing rows.
 
     Partitioning on ``key`` first lets the distinct and the per-key window
@@ -239,7 +240,7 @@ def resolve_headers(stg_header: DataFrame, dims: Dimensions) -> DataFrame:
     Keys are resolved on the headers, which are fewer than the lines and
     carry all three lookup keys.  Deleted members do not resolve.
     """
-    headers = _distinct_with_counts(stg_header, HEADER_COLS, "order_id")
+    headers = distinct_with_counts(stg_header, HEADER_COLS, "order_id")
     live = dims.customer.where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
     headers = lookup(headers, live, ("customer_id", "customer_id"), {"dim_customer_sk": "dim_customer_sk"}, dims.customer_rows)
     headers = lookup(headers, dims.location, ("location_id", "location_id"), {"dim_location_sk": "dim_location_sk"}, dims.location_rows)
@@ -255,7 +256,7 @@ def classify_lines(stg_detail: DataFrame, headers: DataFrame) -> DataFrame:
     A line of an order with two headers appears once per header; all such
     rows carry the reason ``conflicting_header`` (or a stronger one).
     """
-    lines = _distinct_with_counts(stg_detail, LINE_COLS, "order_detail_id")
+    lines = distinct_with_counts(stg_detail, LINE_COLS, "order_detail_id")
     h = headers.select(
         F.col("order_id").alias("_kb_h_order"),
         F.col("_kb_versions").alias("_kb_h_versions"),
@@ -496,3 +497,91 @@ def load_summary(wh: Warehouse, names: tuple[str, ...], as_of: dt.datetime) -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -------------------------------------------------------- point-in-time menu
+
+
+def menu_as_of(dim_menu: DataFrame, at: dt.datetime) -> DataFrame:
+    """The version of each item in force at ``at``; each item's first version is open to the past."""
+    at_ts = _ts(at)
+    dated = dim_menu.withColumn("_kb_from", open_to_past(dim_menu, "menu_item_id", "valid_from"))
+    return dated.where((F.col("_kb_from") <= at_ts) & (at_ts < F.col("valid_to"))).select(
+        "menu_item_id", "dim_menu_sk", "valid_from", *MENU_TRACKED
+    )
+
+
+def lines_at_sale_version(wh: Warehouse) -> DataFrame:
+    """Fact-eligible lines with the menu version in force at their order time.
+
+    Lines are those of the fact load (same exclusions), with date and
+    location keys resolved as there; the version comes from an as-of lookup
+    on the item id, so a line sold before a menu change keeps the older
+    version's attributes and cost.
+    """
+    dims = Dimensions.of(wh)
+    classified = classify_lines(wh.read("staging", "stg_order_detail"), resolve_headers(wh.read("staging", "stg_order_header"), dims))
+    good = classified.where(F.col("_kb_reason").isNull()).withColumn("order_ts", F.col("h_order_ts"))
+    take = {
+        "dim_menu_sk": "dim_menu_sk",
+        "valid_from": "valid_from",
+        "cost_of_goods_usd": "cost_of_goods_usd",
+        **{c: c for c in ("menu_item_name", "item_category", "item_subcategory", "truck_brand_name")},
+    }
+    at_sale = lookup_as_of(good, dims.menu, "menu_item_id", "order_ts", take, dim_rows=dims.menu_rows)
+    return at_sale.withColumns(
+        {"line_price": F.col("price"), "cogs_amount": cogs(F.col("cost_of_goods_usd"), F.col("quantity"))}
+    )
+
+
+def monthly_sales_at_sale_version(lines: DataFrame, date: DataFrame, location: DataFrame) -> DataFrame:
+    """The monthly report over lines that carry their sale-time menu attributes and cost.
+
+    Lines with no version, date or location drop out, as in the report.
+    """
+    dated = lines.where(F.col("dim_menu_sk").isNotNull()).join(
+        F.broadcast(date.select("dim_date_sk", *DATE_ATTRS)), "dim_date_sk"
+    )
+    return summarize_monthly(dated.join(location.select("dim_location_sk", *LOCATION_ATTRS), "dim_location_sk"))
+
+
+# ------------------------------------------------------------- maintenance
+
+
+def compare_states(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: rows before and after, and rows of the second state that are new or changed.
+
+    Audit stamps are ignored; rows are compared on every other column with
+    multiplicity (``exceptAll``), NULL equal to NULL.
+    """
+    parts = []
+    for name, old in before.items():
+        new = after[name]
+        cols = [c for c in new.columns if c not in ("_dw_load_ts", "_dw_update_ts")]
+        diff = new.select(*cols).exceptAll(old.select(*cols))
+        parts.append(
+            old.agg(F.count(F.lit(1)).alias("rows_before"))
+            .withColumn("table_name", F.lit(name))
+            .join(new.agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name)), "table_name")
+            .join(diff.agg(F.count(F.lit(1)).alias("changed_rows")).withColumn("table_name", F.lit(name)), "table_name")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", "rows_before", "rows_after", "changed_rows")
+
+
+def delete_orders_since(wh: Warehouse, cutoff: dt.datetime) -> int:
+    """Remove fact lines of orders with a staged header placed at or after ``cutoff``.
+
+    A line whose order has no header with a known time has an unknown
+    condition and stays.  Repeating the delete changes nothing.
+    """
+    flags = (
+        wh.read("staging", "stg_order_header")
+        .groupBy("order_id")
+        .agg(F.max(F.col("order_ts") >= _ts(cutoff)).alias("_kb_late"))
+    )
+    fact = wh.read("warehouse", "fact_order_line")
+    kept = delete_where(fact.join(flags, "order_id", "left"), F.col("_kb_late"))
+    return wh.write("warehouse", T.FACT_ORDER_LINE, kept)

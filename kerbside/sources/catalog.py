@@ -60,11 +60,20 @@ def _ident(*parts: str) -> str:
 class Warehouse:
     """The tables of one warehouse: a root folder plus catalog databases."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        table_tags: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        # Tags added to every governed table (those with a data domain), such as a cost centre.
+        self.table_tags = dict(table_tags or {})
         self._rows: dict[tuple[str, str], int] = {}
+        self._paths: dict[tuple[str, str], str] = {}
         for layer in LAYERS:
             spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {_ident(self.database(layer))} "
@@ -72,11 +81,18 @@ class Warehouse:
             )
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+    def create(
+        cls, spark: SparkSession, root: str | None = None, table_tags: dict[str, str] | None = None
+    ) -> Warehouse:
         """A new, empty warehouse in its own folder and databases."""
         run = uuid.uuid4().hex[:12]
         base = root or f"{shared_root(spark)}/kerbside-warehouse"
-        return cls(spark, f"{base}/{run}", prefix=f"kb{run}_")
+        return cls(spark, f"{base}/{run}", prefix=f"kb{run}_", table_tags=table_tags)
+
+    def governed(self, spec: TableSpec) -> TableSpec:
+        if self.table_tags and "data_domain" in spec.tags:
+            return spec.with_tags(**self.table_tags)
+        return spec
 
     def database(self, layer: str) -> str:
         if layer not in LAYERS:
@@ -108,6 +124,7 @@ class Warehouse:
         The row count comes from an observation on the write itself, so the
         data is scanned once.  Tags are validated before anything is written.
         """
+        spec = self.governed(spec)
         spec.validate()
         data = spec.conform(df)
         path = f"{self.root}/{layer}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
@@ -119,8 +136,16 @@ class Warehouse:
         self._register(layer, spec, path, partition_by)
         rows = int(seen.get["rows"])
         self._rows[(layer, spec.name)] = rows
+        self._paths[(layer, spec.name)] = path
         return rows
 
+    def snapshot(self, layer: str, table: str) -> DataFrame:
+        """The table's current version, pinned: later loads of the table do not change it."""
+        path = self._paths.get((layer, table))
+        if path is None:
+            return self.read(layer, table)
+        return self.spark.read.schema(self.read(layer, table).schema).parquet(path)
+
     def _register(self, layer: str, spec: TableSpec, path: str, partition_by: tuple[str, ...]) -> None:
         ident = self.name(layer, spec.name)
         if self.exists(layer, spec.name):
@@ -149,6 +174,7 @@ class Warehouse:
 
     def publish_view(self, layer: str, spec: TableSpec, query: str) -> DataFrame:
         """Create or replace a logical view with view and column comments and tags."""
+        spec = self.governed(spec)
         spec.validate()
         cols = ", ".join(f"`{c.name}` COMMENT {_quote(c.comment)}" for c in spec.columns)
         self.spark.sql(
