@@ -166,6 +166,17 @@ def refresh_staging(wh: Warehouse, raw: Mapping[str, DataFrame], as_of: dt.datet
     return rows_table(wh.spark, loaded, "table_name", "rows_loaded")
 
 
+def stage_tables(
+    wh: Warehouse, raw: Mapping[str, DataFrame], names: tuple[str, ...], as_of: dt.datetime
+) -> list[tuple[str, int]]:
+    """Rebuild the named staging tables only."""
+    steps = {stg: (raw_name, stage) for stg, raw_name, stage in STAGING_STEPS}
+    return [(n, wh.write("staging", T.STAGING_TABLES[n], steps[n][1](raw[steps[n][0]], as_of))) for n in names]
+
+
+STAGE_OF_RAW = {raw_name: (stg, stage) for stg, raw_name, stage in STAGING_STEPS}
+
+
 def rows_table(spark: SparkSession, rows: list[tuple[str, int]], name_col: str, count_col: str) -> DataFrame:
     """A small result table of per-table counts gathered from the loads."""
     return spark.createDataFrame(rows, f"{name_col} string, {count_col} bigint")

@@ -30,7 +30,7 @@ from kerbside.operators.lookups import lookup, lookup_as_of, open_to_past, sized
 from kerbside.operators.merge import delete_where, upsert
 from kerbside.operators.scd import OPEN_END, first_load, scd1_merge, scd2_merge
 from kerbside.plans.reports import DATE_ATTRS, LOCATION_ATTRS, summarize_monthly
-from kerbside.plans.staging import refresh_staging, rows_table
+from kerbside.plans.staging import refresh_staging, rows_table, stage_tables
 from kerbside.sources.catalog import Warehouse
 
 CALENDAR_START = dt.date(2019, 1, 1)
@@ -383,36 +383,41 @@ def merge_fact(
 # ---------------------------------------------------------------------- runs
 
 
+def build_dimensions(wh: Warehouse, as_of: dt.datetime) -> list[tuple[str, int]]:
+    """Write the calendar, location, menu and customer dimensions from staging into an empty warehouse."""
+
+    def stg(name: str) -> DataFrame:
+        return wh.read("staging", name)
+
+    location = location_dimension(stg("stg_location"), stg("stg_country"), as_of, wh.rows("staging", "stg_country"))
+    return [
+        ("dim_date", wh.write("warehouse", T.DIM_DATE, date_dimension(wh.spark, as_of))),
+        ("dim_location", wh.write("warehouse", T.DIM_LOCATION, location)),
+        ("dim_menu", wh.write("warehouse", T.DIM_MENU, menu_first_load(stg("stg_menu"), as_of))),
+        ("dim_customer", wh.write("warehouse", T.DIM_CUSTOMER, customer_first_load(stg("stg_customer_loyalty"), as_of))),
+    ]
+
+
 def first_warehouse_load(wh: Warehouse, raw: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     """Day one: stage, build the four dimensions, then the fact and its quarantine.
 
     Returns one row per written warehouse table with its row count.
     """
     refresh_staging(wh, raw, as_of)
-    counts = []
-
-    def stg(name: str) -> DataFrame:
-        return wh.read("staging", name)
-
-    counts.append(("dim_date", wh.write("warehouse", T.DIM_DATE, date_dimension(wh.spark, as_of))))
-    counts.append(
-        (
-            "dim_location",
-            wh.write(
-                "warehouse",
-                T.DIM_LOCATION,
-                location_dimension(stg("stg_location"), stg("stg_country"), as_of, wh.rows("staging", "stg_country")),
-            ),
-        )
-    )
-    counts.append(("dim_menu", wh.write("warehouse", T.DIM_MENU, menu_first_load(stg("stg_menu"), as_of))))
-    counts.append(
-        ("dim_customer", wh.write("warehouse", T.DIM_CUSTOMER, customer_first_load(stg("stg_customer_loyalty"), as_of)))
-    )
+    counts = build_dimensions(wh, as_of)
     counts.extend(load_fact(wh, as_of, first=True))
     return rows_table(wh.spark, counts, "table_name", "row_count")
 
 
+def load_dimensions(wh: Warehouse, raw: Mapping[str, DataFrame], as_of: dt.datetime) -> list[tuple[str, int]]:
+    """Stage the menu, member, country and location tables and build the dimensions, without a fact.
+
+    Used when orders arrive as a stream: the fact is then built batch by batch.
+    """
+    stage_tables(wh, raw, ("stg_menu", "stg_customer_loyalty", "stg_country", "stg_location"), as_of)
+    return build_dimensions(wh, as_of)
+
+
 def load_fact(
     wh: Warehouse,
     as_of: dt.datetime,
@@ -585,3 +590,40 @@ def delete_orders_since(wh: Warehouse, cutoff: dt.datetime) -> int:
     fact = wh.read("warehouse", "fact_order_line")
     kept = delete_where(fact.join(flags, "order_id", "left"), F.col("_kb_late"))
     return wh.write("warehouse", T.FACT_ORDER_LINE, kept)
+
+
+def monthly_fact_totals(wh: Warehouse) -> DataFrame:
+    """Fact lines and revenue per month of the order date; NULL for undated lines."""
+    fact = wh.read("warehouse", "fact_order_line").select("dim_date_sk", "line_price")
+    months = wh.read("warehouse", "dim_date").select("dim_date_sk", "month_start_date")
+    return (
+        fact.join(sized(months, wh.rows("warehouse", "dim_date")), "dim_date_sk", "left")
+        .groupBy("month_start_date")
+        .agg(F.count(F.lit(1)).alias("fact_lines"), F.sum("line_price").cast("decimal(38,2)").alias("revenue"))
+    )
+
+
+def refresh_fact_for_orders(wh: Warehouse, order_ids: DataFrame, as_of: dt.datetime) -> None:
+    """Rebuild the fact rows and quarantine entries of the given orders from staging.
+
+    For an incremental load: only the staged rows of affected orders are
+    read, their fact rows are rebuilt by the fact-load rules and upserted
+    (keeping first-load stamps), and rows of those orders that no longer
+    qualify (a conflicting header or line arrived) leave the fact.  Rows of
+    other orders are carried over unchanged.
+    """
+    dims = Dimensions.of(wh)
+    ids = order_ids.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    lines = wh.read("staging", "stg_order_detail").join(ids, "order_id", "left_semi")
+    headers = wh.read("staging", "stg_order_header").join(ids, "order_id", "left_semi")
+    source, quarantine = build_fact_source(lines, headers, dims, as_of)
+    if wh.exists("warehouse", "fact_order_line"):
+        fact = wh.read("warehouse", "fact_order_line")
+        kept = fact.join(ids, "order_id", "left_anti")
+        merged = upsert(fact.join(ids, "order_id", "left_semi"), source, "order_detail_id", as_of, keep=("order_id",))
+        nxt = kept.unionByName(merged.join(source.select("order_detail_id"), "order_detail_id", "left_semi"))
+        held = wh.read("warehouse", "line_quarantine").join(ids, "order_id", "left_anti").unionByName(quarantine)
+    else:
+        nxt, held = source, quarantine
+    wh.write("warehouse", T.LINE_QUARANTINE, held)
+    wh.write("warehouse", T.FACT_ORDER_LINE, nxt)

@@ -25,6 +25,9 @@ from kerbside.spec import TableSpec
 
 LAYERS = ("raw", "staging", "warehouse", "analytics")
 
+# Partition column of append-only tables: the load batch that brought each row.
+BATCH_COLUMN = "_batch"
+
 # Column tags live in table properties under this prefix: ``tag.<column>.<tag>``.
 COLUMN_TAG_PREFIX = "tag."
 
@@ -139,6 +142,51 @@ class Warehouse:
         self._paths[(layer, spec.name)] = path
         return rows
 
+    def append(self, layer: str, spec: TableSpec, df: DataFrame, batch: str) -> int | None:
+        """Append ``df`` as load batch ``batch`` of a batch-partitioned table.
+
+        The batch is written to its own folder and only then registered as a
+        partition, so readers never see half a batch.  A batch id that is
+        already registered is skipped (returns None): replaying a batch
+        changes nothing.  Returns the rows appended.
+        """
+        spec = self.governed(spec)
+        ident = self.name(layer, spec.name)
+        table_root = self.create_batched(layer, spec)
+        if self.has_batch(layer, spec.name, batch):
+            return None
+        path = f"{table_root}/{BATCH_COLUMN}={batch}-{uuid.uuid4().hex[:8]}"
+        seen = Observation(f"rows_{spec.name}_{batch}")
+        spec.conform(df).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.spark.sql(
+            f"ALTER TABLE {ident} ADD PARTITION ({BATCH_COLUMN} = {_quote(batch)}) LOCATION {_quote(path)}"
+        )
+        self.spark.sql(f"REFRESH TABLE {ident}")
+        rows = int(seen.get["rows"])
+        self._rows[(layer, spec.name)] = (self._rows.get((layer, spec.name)) or 0) + rows
+        return rows
+
+    def create_batched(self, layer: str, spec: TableSpec) -> str:
+        """Create an empty batch-partitioned table unless it exists; returns its folder."""
+        spec = self.governed(spec)
+        spec.validate()
+        table_root = f"{self.root}/{layer}/{spec.name}/batches"
+        if not self.exists(layer, spec.name):
+            cols = ", ".join(f"`{c.name}` {c.type} COMMENT {_quote(c.comment)}" for c in spec.columns)
+            self.spark.sql(
+                f"CREATE TABLE {self.name(layer, spec.name)} ({cols}, "
+                f"`{BATCH_COLUMN}` string COMMENT {_quote('Load batch of the row')}) "
+                f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) COMMENT {_quote(spec.comment)} "
+                f"TBLPROPERTIES ({self._properties(spec)}) LOCATION {_quote(table_root)}"
+            )
+        return table_root
+
+    def has_batch(self, layer: str, table: str, batch: str) -> bool:
+        if not self.exists(layer, table):
+            return False
+        parts = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
+        return f"{BATCH_COLUMN}={batch}" in {r[0] for r in parts}
+
     def snapshot(self, layer: str, table: str) -> DataFrame:
         """The table's current version, pinned: later loads of the table do not change it."""
         path = self._paths.get((layer, table))

@@ -36,6 +36,7 @@ def read_csv(
     spec: TableSpec,
     json_columns: Iterable[str] = (),
     multiline: bool = True,
+    glob: str | None = None,
 ) -> DataFrame:
     """Strict CSV read: one header line, optional double quotes, empty fields as NULL.
 
@@ -44,11 +45,15 @@ def read_csv(
     consume every column (writing the table does).  ``json_columns`` are
     parsed into VARIANT; text that is not JSON becomes NULL.
     ``multiline`` allows quoted newlines but makes each file one split, so
-    large inputs should arrive as many files.
+    large inputs should arrive as many files.  ``glob`` keeps only files
+    whose names match it.
     """
     json_columns = list(json_columns)
+    reader = spark.read
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     df = (
-        spark.read.schema(csv_schema(spec, json_columns))
+        reader.schema(csv_schema(spec, json_columns))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
