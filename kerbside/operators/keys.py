@@ -69,7 +69,8 @@ def keep_or_assign(
 ) -> DataFrame:
     """Rows that already have ``sk`` keep it; rows with NULL ``sk`` get new keys above ``start``.
 
-    ``df`` is checkpointed first so that splitting it does not recompute its plan.
+    ``df`` is checkpointed first so that splitting it does not recompute
+    its plan (the merge join) for each half.
     """
     fixed = df.checkpoint(eager=True)
     kept = fixed.where(F.col(sk).isNotNull())

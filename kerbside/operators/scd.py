@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.compare import changed
-from kerbside.operators.keys import keep_or_assign, max_key
+from kerbside.operators.keys import assign_keys, keep_or_assign, max_key
 
 OPEN_END = dt.datetime(9999, 12, 31)
 
@@ -206,8 +206,5 @@ def first_load(
     columns: Sequence[str],
 ) -> DataFrame:
     """Load an empty dimension: keys 1..n in natural-key order plus fixed columns."""
-    with_extra = source.withColumns(dict(extra))
     order = [key, *[c for c in source.columns if c != key]]
-    return keep_or_assign(
-        with_extra.withColumn(sk, F.lit(None).cast("bigint")), sk, order, 0
-    ).select(*columns)
+    return assign_keys(source.withColumns(dict(extra)), sk, order, 0).select(*columns)

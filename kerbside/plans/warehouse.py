@@ -21,6 +21,7 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -337,11 +338,13 @@ def build_fact_source(
 ) -> tuple[DataFrame, DataFrame]:
     """(fact rows, quarantine) from the staged lines and headers.
 
-    The classified lines feed both outputs, so they are checkpointed once
-    rather than recomputed through their shuffles for each write.
+    The classified lines feed both outputs, so callers persist them (see
+    :func:`load_fact`) rather than recompute their shuffles for each write.
+    Recomputing a lost partition is safe: classification depends on row
+    sets only, never on row order.
     """
-    classified = classify_lines(stg_detail, resolve_headers(stg_header, dims)).checkpoint(eager=True)
-    return fact_rows(classified, dims, as_of), quarantine_of(classified)
+    classified = classify_lines(stg_detail, resolve_headers(stg_header, dims))
+    return fact_rows(classified, dims, as_of), quarantine_of(classified), classified
 
 
 def merge_fact(
@@ -427,9 +430,17 @@ def load_fact(
 ) -> list[tuple[str, int]]:
     """Build fact rows from staging and write them (first load) or merge them into the fact."""
     dims = Dimensions.of(wh)
-    source, quarantine = build_fact_source(
+    source, quarantine, classified = build_fact_source(
         wh.read("staging", "stg_order_detail"), wh.read("staging", "stg_order_header"), dims, as_of
     )
+    classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_changed)
+    finally:
+        classified.unpersist()
+
+
+def _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_changed) -> list[tuple[str, int]]:
     q_rows = wh.write("warehouse", T.LINE_QUARANTINE, quarantine)
     if first or not wh.exists("warehouse", "fact_order_line"):
         nxt = source
@@ -525,7 +536,9 @@ def lines_at_sale_version(wh: Warehouse) -> DataFrame:
     version's attributes and cost.
     """
     dims = Dimensions.of(wh)
-    classified = classify_lines(wh.read("staging", "stg_order_detail"), resolve_headers(wh.read("staging", "stg_order_header"), dims))
+    classified = classify_lines(
+        wh.read("staging", "stg_order_detail"), resolve_headers(wh.read("staging", "stg_order_header"), dims)
+    )
     good = classified.where(F.col("_kb_reason").isNull()).withColumn("order_ts", F.col("h_order_ts"))
     take = {
         "dim_menu_sk": "dim_menu_sk",
@@ -616,7 +629,7 @@ def refresh_fact_for_orders(wh: Warehouse, order_ids: DataFrame, as_of: dt.datet
     ids = order_ids.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     lines = wh.read("staging", "stg_order_detail").join(ids, "order_id", "left_semi")
     headers = wh.read("staging", "stg_order_header").join(ids, "order_id", "left_semi")
-    source, quarantine = build_fact_source(lines, headers, dims, as_of)
+    source, quarantine, _ = build_fact_source(lines, headers, dims, as_of)
     if wh.exists("warehouse", "fact_order_line"):
         fact = wh.read("warehouse", "fact_order_line")
         kept = fact.join(ids, "order_id", "left_anti")

@@ -129,7 +129,7 @@ class Warehouse:
         """
         spec = self.governed(spec)
         spec.validate()
-        data = spec.conform(df)
+        data = df if spec.matches(df) else spec.conform(df)
         path = f"{self.root}/{layer}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
         seen = Observation(f"rows_{spec.name}")
         writer = data.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -157,7 +157,7 @@ class Warehouse:
             return None
         path = f"{table_root}/{BATCH_COLUMN}={batch}-{uuid.uuid4().hex[:8]}"
         seen = Observation(f"rows_{spec.name}_{batch}")
-        spec.conform(df).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        (df if spec.matches(df) else spec.conform(df)).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         self.spark.sql(
             f"ALTER TABLE {ident} ADD PARTITION ({BATCH_COLUMN} = {_quote(batch)}) LOCATION {_quote(path)}"
         )

@@ -108,6 +108,13 @@ class TableSpec:
         for c in self.columns:
             validate_tags(c.tags, f"{self.name}.{c.name}")
 
+    def matches(self, df: DataFrame) -> bool:
+        """True when ``df`` already has exactly this spec's column names and types, in order."""
+        fields = df.schema.fields
+        return len(fields) == len(self.columns) and all(
+            f.name == c.name and f.dataType == c.data_type for f, c in zip(fields, self.columns)
+        )
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Select the spec's columns in order, cast to their declared types."""
         return df.select(*[self.cast(c, df[c.name]) for c in self.columns])
