@@ -256,7 +256,7 @@ def duplicate_key_report(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def menu_change_flags(stg_menu: DataFrame, stg_menu_next: DataFrame) -> DataFrame:
-    """Per item in both snapshots: tracked change as coded, null-safely, and untracked-only change."""
+    """Per item in both snapshots: tracked change by plain comparison, null-safely, and untracked-only change."""
     a, b = W.menu_source(stg_menu).alias("t"), W.menu_source(stg_menu_next).alias("s")
     others = [c for c in W.MENU_COLS if c not in W.MENU_TRACKED and c != "menu_item_id"]
     j = a.join(b, F.col("t.menu_item_id") == F.col("s.menu_item_id"))
@@ -270,7 +270,7 @@ def menu_change_flags(stg_menu: DataFrame, stg_menu_next: DataFrame) -> DataFram
 
 
 def customer_change_flags(stg_a: DataFrame, stg_b: DataFrame) -> DataFrame:
-    """Per member in both snapshots: the type-1 change as coded, null-safely, and ignored-only change."""
+    """Per member in both snapshots: the type-1 change by plain comparison, null-safely, and ignored-only change."""
     a = W.customer_source(stg_a).where(F.col("customer_id").isNotNull()).alias("t")
     b = W.customer_source(stg_b).where(F.col("customer_id").isNotNull()).alias("s")
     j = a.join(b, F.col("t.customer_id") == F.col("s.customer_id"))

@@ -191,7 +191,7 @@ def _customer_history(
 
 
 def menu_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The menu dimension after the next day's snapshot, merged as coded."""
+    """The menu dimension after the next day's snapshot, merged with plain comparisons."""
     return _menu_history(spark, source_dir, ("menu", "menu_next")).read("warehouse", "dim_menu")
 
 
@@ -209,7 +209,7 @@ def menu_scd2_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_scd1_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension after the next member snapshot, merged and soft-deleted as coded."""
+    """The customer dimension after the next member snapshot, merged with NOT IN soft deletes."""
     return _customer_history(spark, source_dir, ("customer_loyalty", "customer_loyalty_next")).read(
         "warehouse", "dim_customer"
     )
@@ -291,7 +291,7 @@ def _fact_cols(*cols: str):
 
 
 def fact_merge_second_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact after the day-2 upsert as coded: matched lines re-pointed to current versions."""
+    """The fact after the default day-2 upsert: matched lines re-pointed to current versions."""
     return _fact_cols(
         "order_detail_id", "order_id", "dim_menu_sk", "dim_customer_sk", "dim_location_sk", "dim_date_sk",
         "quantity", "line_price", "cogs_amount", "_dw_load_ts", "_dw_update_ts",

@@ -358,7 +358,7 @@ def merge_fact(
 ) -> DataFrame:
     """Upsert fact rows on the line id; rows are never deleted.
 
-    As coded, a matched line takes every new value, so it is re-pointed to
+    By default a matched line takes every new value, so it is re-pointed to
     the current menu version and its cost recomputed.  ``freeze_cogs`` keeps
     the recorded menu version and cost, pricing a changed quantity at that
     version's cost.  ``only_changed`` leaves identical lines untouched.
@@ -460,7 +460,7 @@ def _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_ch
 
 @dataclass(frozen=True)
 class RefreshOptions:
-    """How a daily refresh merges; the defaults reproduce the pipeline as coded."""
+    """How a daily refresh merges; the defaults are plain comparisons, NOT IN deletes and full rewrites."""
 
     menu_null_safe: bool = False
     customer_null_safe: bool = False
