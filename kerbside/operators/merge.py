@@ -84,3 +84,9 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows for which ``condition`` is not true; a NULL condition keeps the row."""
     return df.where(~F.coalesce(condition, F.lit(False)))
 
+
+
+def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
+    """Rows where ``condition`` is true take the ``assignments``; others, and NULL conditions, stay."""
+    hit = F.coalesce(condition, F.lit(False))
+    return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})

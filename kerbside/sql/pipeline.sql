@@ -17,10 +17,10 @@ stg_location AS (
 ),
 menu_doc AS (
   SELECT *, CASE WHEN json_valid(menu_item_health_metrics_obj) THEN menu_item_health_metrics_obj::JSON END AS doc
-  FROM menu
+  FROM (SELECT 1 AS day, * FROM menu UNION ALL SELECT 2 AS day, * FROM menu_next)
 ),
-stg_menu AS (
-  SELECT menu_id, menu_type_id, trim(menu_type, ' ') AS menu_type, trim(truck_brand_name, ' ') AS truck_brand_name,
+stg_menu_days AS (
+  SELECT day, menu_id, menu_type_id, trim(menu_type, ' ') AS menu_type, trim(truck_brand_name, ' ') AS truck_brand_name,
          menu_item_id, trim(menu_item_name, ' ') AS menu_item_name, trim(item_category, ' ') AS item_category,
          trim(item_subcategory, ' ') AS item_subcategory,
          CAST(round(cost_of_goods_usd, 2) AS DECIMAL(10,2)) AS cost_of_goods_usd,
@@ -32,9 +32,12 @@ stg_menu AS (
          CASE WHEN json_type(doc, '$.menu_item_health_metrics[0].ingredients') = 'ARRAY'
               THEN coalesce(array_to_string(json_extract_string(doc, '$.menu_item_health_metrics[0].ingredients[*]'), ', '), '')
          END AS ingredients,
-         TIMESTAMP '2023-04-01 00:00:00' AS _load_ts, 'MENU' AS _source_table
+         TIMESTAMP '2023-04-01 00:00:00' + (day - 1) * INTERVAL 1 DAY AS _load_ts, 'MENU' AS _source_table
   FROM menu_doc
 ),
+stg_menu AS (
+  SELECT * EXCLUDE (day) FROM stg_menu_days WHERE day = 1
+),
 stg_order_header AS (
   SELECT order_id, truck_id,
          CASE WHEN NOT isnan(location_id) THEN CAST(round(location_id) AS BIGINT) END AS location_id,
@@ -58,15 +61,18 @@ stg_order_detail AS (
          TIMESTAMP '2023-04-01 00:00:00' AS _load_ts, 'ORDER_DETAIL' AS _source_table
   FROM order_detail
 ),
-stg_customer_loyalty AS (
-  SELECT customer_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
+stg_customer_days AS (
+  SELECT day, customer_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
          trim(city, ' ') AS city, trim(country, ' ') AS country, trim(postal_code, ' ') AS postal_code,
          trim(preferred_language, ' ') AS preferred_language, trim(gender, ' ') AS gender,
          trim(favourite_brand, ' ') AS favourite_brand, trim(marital_status, ' ') AS marital_status,
          CAST(round(TRY_CAST(trim(children_count, ' ') AS DECIMAL(38,10)), 0) AS BIGINT) AS children_count,
          sign_up_date, birthday_date, trim(e_mail, ' ') AS e_mail, trim(phone_number, ' ') AS phone_number,
-         TIMESTAMP '2023-04-01 00:00:00' AS _load_ts, 'CUSTOMER_LOYALTY' AS _source_table
-  FROM customer_loyalty
+         TIMESTAMP '2023-04-01 00:00:00' + (day - 1) * INTERVAL 1 DAY AS _load_ts, 'CUSTOMER_LOYALTY' AS _source_table
+  FROM (SELECT 1 AS day, * FROM customer_loyalty UNION ALL SELECT 2 AS day, * FROM customer_loyalty_next)
+),
+stg_customer_loyalty AS (
+  SELECT * EXCLUDE (day) FROM stg_customer_days WHERE day = 1
 ),
 dim_date AS (
   SELECT CAST(date_diff('day', DATE '2019-01-01', d) + 1 AS BIGINT) AS dim_date_sk, CAST(d AS DATE) AS date,
