@@ -32,7 +32,7 @@ from kerbside.operators.merge import delete_where, upsert
 from kerbside.operators.scd import OPEN_END, first_load, scd1_merge, scd2_merge
 from kerbside.plans.reports import DATE_ATTRS, LOCATION_ATTRS, summarize_monthly
 from kerbside.plans.staging import refresh_staging, rows_table, stage_tables
-from kerbside.sources.catalog import Warehouse
+from kerbside.sources.catalog import PartitionColumn, Warehouse
 
 CALENDAR_START = dt.date(2019, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
@@ -65,6 +65,19 @@ CUSTOMER_COLS = [c for c in T.STG_CUSTOMER_LOYALTY.names if c not in LINEAGE]
 
 QUARANTINE_REASONS = ("no_header", "conflicting_line", "conflicting_header")
 
+UNDATED = "undated"
+
+
+def fact_partition() -> PartitionColumn:
+    """The fact's storage partition: the order month (yyyy-MM) of its date key, or 'undated'.
+
+    Loads that touch a few orders (stream batches) rewrite only their months.
+    """
+    month = F.date_format(
+        F.date_add(F.lit(CALENDAR_START), (F.col("dim_date_sk") - 1).cast("int")), "yyyy-MM"
+    )
+    return PartitionColumn("_order_month", "Order month of the line, yyyy-MM, or undated", F.coalesce(month, F.lit(UNDATED)))
+
 
 def _ts(as_of: dt.datetime) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
@@ -454,7 +467,7 @@ def _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_ch
             only_changed=only_changed,
             menu_rows=dims.menu_rows,
         )
-    f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, nxt)
+    f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, nxt, partition=fact_partition())
     return [("fact_order_line", f_rows), ("line_quarantine", q_rows)]
 
 
@@ -602,7 +615,7 @@ def delete_orders_since(wh: Warehouse, cutoff: dt.datetime) -> int:
     )
     fact = wh.read("warehouse", "fact_order_line")
     kept = delete_where(fact.join(flags, "order_id", "left"), F.col("_kb_late"))
-    return wh.write("warehouse", T.FACT_ORDER_LINE, kept)
+    return wh.write("warehouse", T.FACT_ORDER_LINE, kept, partition=fact_partition())
 
 
 def monthly_fact_totals(wh: Warehouse) -> DataFrame:
@@ -622,21 +635,37 @@ def refresh_fact_for_orders(wh: Warehouse, order_ids: DataFrame, as_of: dt.datet
     For an incremental load: only the staged rows of affected orders are
     read, their fact rows are rebuilt by the fact-load rules and upserted
     (keeping first-load stamps), and rows of those orders that no longer
-    qualify (a conflicting header or line arrived) leave the fact.  Rows of
-    other orders are carried over unchanged.
+    qualify (a conflicting header or line arrived) leave the fact.  Only the
+    order months holding old or new rows of those orders are rewritten;
+    other months are neither read nor written.
     """
     dims = Dimensions.of(wh)
     ids = order_ids.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     lines = wh.read("staging", "stg_order_detail").join(ids, "order_id", "left_semi")
     headers = wh.read("staging", "stg_order_header").join(ids, "order_id", "left_semi")
     source, quarantine, _ = build_fact_source(lines, headers, dims, as_of)
-    if wh.exists("warehouse", "fact_order_line"):
-        fact = wh.read("warehouse", "fact_order_line")
-        kept = fact.join(ids, "order_id", "left_anti")
-        merged = upsert(fact.join(ids, "order_id", "left_semi"), source, "order_detail_id", as_of, keep=("order_id",))
-        nxt = kept.unionByName(merged.join(source.select("order_detail_id"), "order_detail_id", "left_semi"))
+    part = fact_partition()
+    if not wh.exists("warehouse", "fact_order_line"):
+        wh.write("warehouse", T.LINE_QUARANTINE, quarantine)
+        wh.write("warehouse", T.FACT_ORDER_LINE, source, partition=part)
+        return
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact = wh.read("warehouse", "fact_order_line", with_partitions=True)
+        old = fact.join(ids, "order_id", "left_semi")
+        months = (
+            old.select(part.name)
+            .unionByName(source.select(part.value.alias(part.name)))
+            .distinct()
+            .collect()
+        )
+        touched = sorted(r[0] for r in months)
+        in_touched = fact.where(F.col(part.name).isin(touched)).drop(part.name)
+        kept = in_touched.join(ids, "order_id", "left_anti")
+        merged = upsert(old.drop(part.name), source, "order_detail_id", as_of, keep=("order_id",))
+        rebuilt = merged.join(source.select("order_detail_id"), "order_detail_id", "left_semi")
+        wh.replace_partitions("warehouse", T.FACT_ORDER_LINE, kept.unionByName(rebuilt), part, touched)
         held = wh.read("warehouse", "line_quarantine").join(ids, "order_id", "left_anti").unionByName(quarantine)
-    else:
-        nxt, held = source, quarantine
-    wh.write("warehouse", T.LINE_QUARANTINE, held)
-    wh.write("warehouse", T.FACT_ORDER_LINE, nxt)
+        wh.write("warehouse", T.LINE_QUARANTINE, held)
+    finally:
+        source.unpersist()

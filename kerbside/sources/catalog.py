@@ -17,12 +17,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.spec import TableSpec
 
+
+@dataclass(frozen=True)
+class PartitionColumn:
+    """A storage-only partition column: its name, comment and value expression (text)."""
+
+    name: str
+    comment: str
+    value: object
+
 LAYERS = ("raw", "staging", "warehouse", "analytics")
 
 # Partition column of append-only tables: the load batch that brought each row.
@@ -77,6 +87,7 @@ class Warehouse:
         self.table_tags = dict(table_tags or {})
         self._rows: dict[tuple[str, str], int] = {}
         self._paths: dict[tuple[str, str], str] = {}
+        self._specs: dict[tuple[str, str], TableSpec] = {}
         for layer in LAYERS:
             spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {_ident(self.database(layer))} "
@@ -108,8 +119,13 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+    def read(self, layer: str, table: str, with_partitions: bool = False) -> DataFrame:
+        """The table's current rows in its spec's columns; storage-only partition columns are hidden."""
+        df = self.spark.table(self.name(layer, table))
+        spec = self._specs.get((layer, table))
+        if spec is None or with_partitions or df.columns == spec.names:
+            return df
+        return df.select(*spec.names)
 
     def rows(self, layer: str, table: str) -> int | None:
         """Rows written by the last load of a table in this session, if known."""
@@ -120,28 +136,71 @@ class Warehouse:
         layer: str,
         spec: TableSpec,
         df: DataFrame,
-        partition_by: tuple[str, ...] = (),
+        partition: PartitionColumn | None = None,
     ) -> int:
         """Write ``df`` as the next version of the table; returns the rows written.
 
         The row count comes from an observation on the write itself, so the
         data is scanned once.  Tags are validated before anything is written.
+        ``partition`` adds a storage-only partition column (hidden by
+        :meth:`read`), so that later loads can replace single partitions.
         """
         spec = self.governed(spec)
         spec.validate()
         data = df if spec.matches(df) else spec.conform(df)
         path = f"{self.root}/{layer}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
         seen = Observation(f"rows_{spec.name}")
-        writer = data.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        writer = data
+        if partition is not None:
+            writer = writer.withColumn(partition.name, partition.value)
+        writer = writer.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition is not None:
+            writer = writer.partitionBy(partition.name)
         writer.parquet(path)
-        self._register(layer, spec, path, partition_by)
+        self._register(layer, spec, path, partition)
         rows = int(seen.get["rows"])
         self._rows[(layer, spec.name)] = rows
         self._paths[(layer, spec.name)] = path
+        self._specs[(layer, spec.name)] = spec
         return rows
 
+    def replace_partitions(
+        self, layer: str, spec: TableSpec, df: DataFrame, partition: PartitionColumn, touched: list[str]
+    ) -> int:
+        """Replace the ``touched`` partitions of a partitioned table with the rows of ``df``.
+
+        ``df`` holds the complete next contents of those partitions.  It is
+        written to a new folder first; then each touched partition is
+        repointed to its new folder, added, or dropped when it is now empty.
+        Other partitions are not read or rewritten.
+        """
+        spec = self.governed(spec)
+        ident = self.name(layer, spec.name)
+        data = df if spec.matches(df) else spec.conform(df)
+        path = f"{self.root}/{layer}/{spec.name}/p-{uuid.uuid4().hex[:12]}"
+        seen = Observation(f"parts_{spec.name}")
+        (
+            data.withColumn(partition.name, partition.value)
+            .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(partition.name).alias("parts"))
+            .write.mode("errorifexists")
+            .partitionBy(partition.name)
+            .parquet(path)
+        )
+        written = set(seen.get["parts"] or [])
+        existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
+        for value in touched:
+            part = f"{partition.name}={value}"
+            spec_sql = f"PARTITION ({partition.name} = {_quote(value)})"
+            if value in written and part in existing:
+                self.spark.sql(f"ALTER TABLE {ident} {spec_sql} SET LOCATION {_quote(f'{path}/{part}')}")
+            elif value in written:
+                self.spark.sql(f"ALTER TABLE {ident} ADD {spec_sql} LOCATION {_quote(f'{path}/{part}')}")
+            elif part in existing:
+                self.spark.sql(f"ALTER TABLE {ident} DROP {spec_sql}")
+        self.spark.sql(f"REFRESH TABLE {ident}")
+        self._rows.pop((layer, spec.name), None)
+        return int(seen.get["rows"])
+
     def append(self, layer: str, spec: TableSpec, df: DataFrame, batch: str) -> int | None:
         """Append ``df`` as load batch ``batch`` of a batch-partitioned table.
 
@@ -171,6 +230,7 @@ class Warehouse:
         spec = self.governed(spec)
         spec.validate()
         table_root = f"{self.root}/{layer}/{spec.name}/batches"
+        self._specs[(layer, spec.name)] = spec
         if not self.exists(layer, spec.name):
             cols = ", ".join(f"`{c.name}` {c.type} COMMENT {_quote(c.comment)}" for c in spec.columns)
             self.spark.sql(
@@ -194,22 +254,32 @@ class Warehouse:
             return self.read(layer, table)
         return self.spark.read.schema(self.read(layer, table).schema).parquet(path)
 
-    def _register(self, layer: str, spec: TableSpec, path: str, partition_by: tuple[str, ...]) -> None:
+    def _register(self, layer: str, spec: TableSpec, path: str, partition: PartitionColumn | None) -> None:
         ident = self.name(layer, spec.name)
-        if self.exists(layer, spec.name):
+        if partition is None and self.exists(layer, spec.name) and not self._partitioned(ident):
             self.spark.sql(f"ALTER TABLE {ident} SET LOCATION {_quote(path)}")
             self.spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ({self._properties(spec)})")
             self.spark.sql(f"REFRESH TABLE {ident}")
             return
+        # A partitioned table's partitions each point at their own folder, so a
+        # full rewrite re-creates the (external) table entry over the new folder.
+        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
         cols = ", ".join(f"`{c.name}` {c.type} COMMENT {_quote(c.comment)}" for c in spec.columns)
-        parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+        parts = ""
+        if partition is not None:
+            cols += f", `{partition.name}` string COMMENT {_quote(partition.comment)}"
+            parts = f"PARTITIONED BY ({partition.name}) "
         self.spark.sql(
             f"CREATE TABLE {ident} ({cols}) USING parquet {parts}"
             f"COMMENT {_quote(spec.comment)} "
             f"TBLPROPERTIES ({self._properties(spec)}) LOCATION {_quote(path)}"
         )
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {ident}")
+        if partition is not None:
+            self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+
+    def _partitioned(self, ident: str) -> bool:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect()
+        return any(r[0] == "# Partition Information" for r in rows)
 
     @staticmethod
     def _properties(spec: TableSpec) -> str:
