@@ -198,4 +198,92 @@ rpt_monthly_menu_sales AS (
            AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))
          END AS margin_pct
   FROM report_sums
+),
+m2_src AS (
+  SELECT DISTINCT * EXCLUDE (day, _load_ts, _source_table) FROM stg_menu_days WHERE day = 2
+), m2_j AS (
+  SELECT c.dim_menu_sk AS t_sk, s.menu_item_id AS s_id, c.menu_item_id AS t_id,
+         coalesce(c.menu_item_name <> s.menu_item_name OR c.item_category <> s.item_category
+                  OR c.item_subcategory <> s.item_subcategory OR c.cost_of_goods_usd <> s.cost_of_goods_usd
+                  OR c.sale_price_usd <> s.sale_price_usd, false) AS chg
+  FROM dim_menu c FULL JOIN m2_src s ON c.menu_item_id = s.menu_item_id
+), m2_kept AS (
+  SELECT d.dim_menu_sk, d.menu_item_id, d.menu_id, d.menu_type_id, d.menu_type, d.truck_brand_name, d.menu_item_name,
+         d.item_category, d.item_subcategory, d.cost_of_goods_usd, d.sale_price_usd, d.is_dairy_free_flag,
+         d.is_gluten_free_flag, d.is_healthy_flag, d.is_nut_free_flag, d.ingredients, d.valid_from,
+         CASE WHEN m2_j.chg THEN TIMESTAMP '2023-04-02 00:00:00' ELSE d.valid_to END AS valid_to,
+         CASE WHEN m2_j.chg THEN false ELSE d.is_current END AS is_current,
+         d._dw_load_ts,
+         CASE WHEN m2_j.chg THEN TIMESTAMP '2023-04-02 00:00:00' ELSE d._dw_update_ts END AS _dw_update_ts
+  FROM dim_menu d JOIN m2_j ON m2_j.t_sk = d.dim_menu_sk
+), m2_opened AS (
+  SELECT s.* FROM m2_src s JOIN m2_j ON m2_j.s_id = s.menu_item_id WHERE m2_j.t_id IS NULL OR m2_j.chg
+),
+dim_menu_day2 AS (
+SELECT * FROM m2_kept
+UNION ALL
+SELECT (SELECT max(dim_menu_sk) FROM dim_menu)
+         + row_number() OVER (ORDER BY menu_item_id NULLS FIRST, menu_id NULLS FIRST, menu_type_id NULLS FIRST,
+             menu_type NULLS FIRST, truck_brand_name NULLS FIRST, menu_item_name NULLS FIRST,
+             item_category NULLS FIRST, item_subcategory NULLS FIRST, cost_of_goods_usd NULLS FIRST,
+             sale_price_usd NULLS FIRST, is_dairy_free_flag NULLS FIRST, is_gluten_free_flag NULLS FIRST,
+             is_healthy_flag NULLS FIRST, is_nut_free_flag NULLS FIRST, ingredients NULLS FIRST) AS dim_menu_sk,
+       menu_item_id, menu_id, menu_type_id, menu_type, truck_brand_name, menu_item_name, item_category,
+       item_subcategory, cost_of_goods_usd, sale_price_usd, is_dairy_free_flag, is_gluten_free_flag,
+       is_healthy_flag, is_nut_free_flag, ingredients,
+       TIMESTAMP '2023-04-02 00:00:00', TIMESTAMP '9999-12-31 00:00:00', true,
+       TIMESTAMP '2023-04-02 00:00:00', TIMESTAMP '2023-04-02 00:00:00'
+FROM m2_opened
+),
+c2_src AS (
+  SELECT DISTINCT * EXCLUDE (day, _load_ts, _source_table) FROM stg_customer_days WHERE day = 2
+), c2_j AS (
+  SELECT d.dim_customer_sk AS t_sk, s.customer_id AS s_id, d.customer_id AS t_id,
+         d.dim_customer_sk IS NOT NULL AND s.customer_id IS NOT NULL AND coalesce(d.first_name <> s.first_name OR d.last_name <> s.last_name OR d.city <> s.city OR d.country <> s.country OR d.postal_code <> s.postal_code OR d.preferred_language <> s.preferred_language OR d.gender <> s.gender OR d.favourite_brand <> s.favourite_brand OR d.marital_status <> s.marital_status OR d.e_mail <> s.e_mail OR d.phone_number <> s.phone_number OR coalesce(d.children_count, -1) <> coalesce(s.children_count, -1), false) AS chg,
+         d.dim_customer_sk IS NOT NULL AND s.customer_id IS NULL AND NOT d.is_deleted AND coalesce(d.customer_id NOT IN (SELECT customer_id FROM c2_src), false) AS gone,
+         s.* EXCLUDE (customer_id)
+  FROM dim_customer d FULL JOIN c2_src s ON d.customer_id = s.customer_id
+), c2_kept AS (
+  SELECT d.dim_customer_sk, d.customer_id,
+         CASE WHEN c2_j.chg THEN c2_j.first_name ELSE d.first_name END AS first_name,
+         CASE WHEN c2_j.chg THEN c2_j.last_name ELSE d.last_name END AS last_name,
+         CASE WHEN c2_j.chg THEN c2_j.city ELSE d.city END AS city,
+         CASE WHEN c2_j.chg THEN c2_j.country ELSE d.country END AS country,
+         CASE WHEN c2_j.chg THEN c2_j.postal_code ELSE d.postal_code END AS postal_code,
+         CASE WHEN c2_j.chg THEN c2_j.preferred_language ELSE d.preferred_language END AS preferred_language,
+         CASE WHEN c2_j.chg THEN c2_j.gender ELSE d.gender END AS gender,
+         CASE WHEN c2_j.chg THEN c2_j.favourite_brand ELSE d.favourite_brand END AS favourite_brand,
+         CASE WHEN c2_j.chg THEN c2_j.marital_status ELSE d.marital_status END AS marital_status,
+         CASE WHEN c2_j.chg THEN c2_j.children_count ELSE d.children_count END AS children_count,
+         CASE WHEN c2_j.chg THEN c2_j.sign_up_date ELSE d.sign_up_date END AS sign_up_date,
+         CASE WHEN c2_j.chg THEN c2_j.birthday_date ELSE d.birthday_date END AS birthday_date,
+         CASE WHEN c2_j.chg THEN c2_j.e_mail ELSE d.e_mail END AS e_mail,
+         CASE WHEN c2_j.chg THEN c2_j.phone_number ELSE d.phone_number END AS phone_number,
+         CASE WHEN c2_j.chg THEN false WHEN c2_j.gone THEN true ELSE d.is_deleted END AS is_deleted,
+         d._dw_load_ts,
+         CASE WHEN c2_j.chg OR c2_j.gone THEN TIMESTAMP '2023-04-02 00:00:00' ELSE d._dw_update_ts END AS _dw_update_ts
+  FROM dim_customer d JOIN c2_j ON c2_j.t_sk = d.dim_customer_sk
+), c2_inserted AS (
+  SELECT * FROM c2_src WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE customer_id IS NOT NULL)
+),
+dim_customer_day2 AS (
+SELECT * FROM c2_kept
+UNION ALL
+SELECT (SELECT max(dim_customer_sk) FROM dim_customer) + row_number() OVER (ORDER BY customer_id NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, city NULLS FIRST, country NULLS FIRST, postal_code NULLS FIRST, preferred_language NULLS FIRST, gender NULLS FIRST, favourite_brand NULLS FIRST, marital_status NULLS FIRST, children_count NULLS FIRST, sign_up_date NULLS FIRST, birthday_date NULLS FIRST, e_mail NULLS FIRST, phone_number NULLS FIRST) AS dim_customer_sk,
+       customer_id, first_name, last_name, city, country, postal_code, preferred_language, gender, favourite_brand, marital_status, children_count, sign_up_date, birthday_date, e_mail, phone_number, false AS is_deleted,
+       TIMESTAMP '2023-04-02 00:00:00' AS _dw_load_ts, TIMESTAMP '2023-04-02 00:00:00' AS _dw_update_ts
+FROM c2_inserted
+),
+fact_day2 AS (
+  SELECT c.order_detail_id, c.order_id, m.dim_menu_sk, dc.dim_customer_sk, dl.dim_location_sk, dd.dim_date_sk,
+         c.truck_id, c.discount_id, c.order_channel, c.line_number, c.quantity, c.unit_price,
+         c.price AS line_price, CAST(round(m.cost_of_goods_usd * c.quantity, 2) AS DECIMAL(10,2)) AS cogs_amount,
+         c.order_item_discount_amount AS discount_amount, c.order_amount, c.order_tax_amount, c.order_total,
+         TIMESTAMP '2023-04-01 00:00:00' AS _dw_load_ts, TIMESTAMP '2023-04-02 00:00:00' AS _dw_update_ts
+  FROM classified c
+  LEFT JOIN dim_menu_day2 m ON c.menu_item_id = m.menu_item_id AND m.is_current
+  LEFT JOIN dim_customer_day2 dc ON c.customer_id = dc.customer_id AND NOT dc.is_deleted
+  LEFT JOIN dim_location dl ON c.location_id = dl.location_id
+  LEFT JOIN dim_date dd ON CAST(c.order_ts AS DATE) = dd.date
+  WHERE c.reason IS NULL
 )
