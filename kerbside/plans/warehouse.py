@@ -228,14 +228,13 @@ class Dimensions:
 def distinct_with_counts(df: DataFrame, cols: list[str], key: str) -> DataFrame:
     """Distinct rows of ``df`` with, per ``key``: staged rows and differing rows.
 
-    Partitioning on ``key`` first lets the distinct and the per-key window
-    share one shuffle (hash partitioning on a subset of the grouping columns
-    satisfies both).
+    Exact repeats collapse in a map-side partial aggregate before anything
+    is shuffled, so a key repeated across a large share of the input never
+    lands in one task; the per-key window then sees only distinct rows.
     """
     per_key = Window.partitionBy(key)
     return (
         df.select(*cols)
-        .repartition(key)
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_kb_reps"))
         .withColumns(
