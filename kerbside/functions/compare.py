@@ -43,10 +43,3 @@ def changed(
         out = out | t
     return out
 
-
-def rows_equal(target: str, source: str, cols: Iterable[str]) -> Column:
-    """True when every listed column is equal, NULL equal to NULL."""
-    out = F.lit(True)
-    for c in cols:
-        out = out & F.col(f"{target}.{c}").eqNullSafe(F.col(f"{source}.{c}"))
-    return out

@@ -66,14 +66,6 @@ def row_counts(tables: Iterable[tuple[str, str, DataFrame]]) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, cols: Sequence[str], prefix: str = "null_") -> DataFrame:
-    """One row: rows whose column is NULL, per column, plus the row count."""
-    return df.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"{prefix}{c}") for c in cols],
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def present(c: Column, data_type) -> Column:
     """A raw value that carries information: not NULL, not NaN, not blank after trimming."""
     if isinstance(data_type, StringType):

@@ -24,9 +24,7 @@ from kerbside.sources.files import read_raw_tables
 
 DAY1 = dt.datetime(2023, 4, 1)
 DAY2 = dt.datetime(2023, 4, 2)
-DAY3 = dt.datetime(2023, 4, 3)
 
-ORDER_TABLES = ("order_header", "order_detail")
 BASE_TABLES = ("menu", "order_header", "order_detail", "customer_loyalty", "country", "locations")
 
 

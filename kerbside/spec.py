@@ -135,6 +135,3 @@ def columns(*items: tuple) -> tuple[Column, ...]:
     """Build a column tuple from ``(name, type, comment[, tags])`` items."""
     return tuple(Column(*item) for item in items)
 
-
-def null_of(spec_column: Column) -> SparkColumn:
-    return F.lit(None).cast(spec_column.data_type)
