@@ -44,16 +44,17 @@ def assign_keys(
     ``order_by`` should make the order total (natural key plus the other
     columns); rows equal in all of them are interchangeable.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
-    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # of a small input; merged ranges keep their order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    fixed = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     placed = fixed.select(
         "*",
         F.spark_partition_id().alias("_kb_part"),
         F.monotonically_increasing_id().alias("_kb_mid"),
     )
-    # One row per partition: at most `n` rows, so the offsets broadcast safely.
+    # One row per partition (at most the shuffle partition count), so the offsets broadcast safely.
     per_part = placed.groupBy("_kb_part").agg(F.count(F.lit(1)).alias("_kb_n"))
     before = Window.orderBy("_kb_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_kb_part", F.coalesce(F.sum("_kb_n").over(before), F.lit(0)).alias("_kb_off"))
