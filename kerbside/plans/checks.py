@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import cleanse as C
 from kerbside.functions.compare import changed
 from kerbside.operators import quality as Q
+from kerbside.operators.lookups import sized
 from kerbside.operators.scd import OPEN_END
 from kerbside.plans import reports
 from kerbside.plans import staging as S
@@ -322,9 +323,9 @@ def lost_lines(wh: Warehouse) -> DataFrame:
     j = (
         lines.join(headers, "order_id", "left")
         .join(fact, "order_detail_id", "left")
-        .join(F.broadcast(menu_keys) if wh.rows("warehouse", "dim_menu") else menu_keys, "dim_menu_sk", "left")
-        .join(F.broadcast(date_keys), "dim_date_sk", "left")
-        .join(loc_keys, "dim_location_sk", "left")
+        .join(sized(menu_keys, wh.rows("warehouse", "dim_menu")), "dim_menu_sk", "left")
+        .join(sized(date_keys, wh.rows("warehouse", "dim_date")), "dim_date_sk", "left")
+        .join(sized(loc_keys, wh.rows("warehouse", "dim_location")), "dim_location_sk", "left")
     )
     reason = (
         F.when(F.col("_kb_h_versions").isNull(), F.lit("no_header"))

@@ -569,6 +569,7 @@ def monthly_sales_at_sale_version(lines: DataFrame, date: DataFrame, location: D
 
     Lines with no version, date or location drop out, as in the report.
     """
+    # The calendar holds one row per day of a fixed range, so it always broadcasts.
     dated = lines.where(F.col("dim_menu_sk").isNotNull()).join(
         F.broadcast(date.select("dim_date_sk", *DATE_ATTRS)), "dim_date_sk"
     )
