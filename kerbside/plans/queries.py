@@ -99,26 +99,32 @@ def refresh_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension after day one: locations with currency and population of their city."""
     return day_one(spark, source_dir).read("warehouse", "dim_location")
 
 
 def menu_dimension_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-2 menu dimension after its first load: one open version per item."""
     return day_one(spark, source_dir).read("warehouse", "dim_menu")
 
 
 def customer_dimension_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-1 customer dimension after its first load: one live row per member."""
     return day_one(spark, source_dir).read("warehouse", "dim_customer")
 
 
 def fact_order_line_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line fact after its first load, with four surrogate keys and cost of goods."""
     return day_one(spark, source_dir).read("warehouse", "fact_order_line")
 
 
 def line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines held back from the first fact load: no header, conflicting line or conflicting header."""
     return day_one(spark, source_dir).read("warehouse", "line_quarantine")
 
 
 def first_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the tables a day-one load writes."""
     wh = Warehouse.create(spark)
     return W.first_warehouse_load(wh, raw(spark, source_dir), DAY1)
 
@@ -132,18 +138,22 @@ def monthly_menu_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and margin per month of 2022 from the monthly report, in date order."""
     return reports.monthly_trend(reports.monthly_menu_sales_of(day_one(spark, source_dir)), 2022)
 
 
 def top_items_by_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten items (name, category, brand) with the highest margin percent over all months."""
     return reports.top_items_by_margin(reports.monthly_menu_sales_of(day_one(spark, source_dir)), 10)
 
 
 def top_city_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty city, country and category groups with the most revenue in 2022."""
     return reports.top_city_categories(reports.monthly_menu_sales_of(day_one(spark, source_dir)), 2022, 20)
 
 
 def month_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct months present in the monthly report per year."""
     return reports.month_coverage(reports.monthly_menu_sales_of(day_one(spark, source_dir)))
 
 
@@ -348,50 +358,61 @@ def daily_refresh_two_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def acceptance_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PASS or FAIL per acceptance check of the day-one warehouse, sorted by check name."""
     return checks.acceptance_checks(day_one(spark, source_dir))
 
 
 def null_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose menu, customer, location or date key did not resolve, and the row count."""
     return checks.null_surrogate_keys(day_one(spark, source_dir).read("warehouse", "fact_order_line"))
 
 
 def staging_count_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staging table against its raw table, and the fact against the lines it should hold."""
     return checks.staging_count_checks(day_one(spark, source_dir), raw(spark, source_dir))
 
 
 def cogs_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-2 fact lines whose cost of goods is more than a cent off their linked version."""
     wh = day_two(spark, source_dir)
     return checks.cogs_check(wh.read("warehouse", "fact_order_line"), wh.read("warehouse", "dim_menu"))
 
 
 def scd_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version-history and key checks over the day-2 menu and customer dimensions."""
     wh = day_two(spark, source_dir)
     return checks.scd_integrity(wh.read("warehouse", "dim_menu"), wh.read("warehouse", "dim_customer"))
 
 
 def row_counts_by_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of every raw, staging and warehouse table after day one."""
     wh = day_one(spark, source_dir)
     return checks.row_counts_by_layer(wh, read_raw_tables(spark, source_dir, checks.RAW_LAYER))
 
 
 def cast_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values present but NULL after staging type repair, for the seven repaired columns."""
     return checks.cast_loss_report(read_raw_tables(spark, source_dir, ("order_header", "order_detail", "customer_loyalty", "country")))
 
 
 def profile_text_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numbers and timestamps stored as text, and whole-number floats, per raw column."""
     return checks.profile_text_types(read_raw_tables(spark, source_dir, checks.PROFILED))
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys held by two or more raw rows, with the number of differing rows."""
     return checks.duplicate_key_report(read_raw_tables(spark, source_dir, {t for t, _ in checks.NATURAL_KEYS}))
 
 
 def menu_change_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per item in both menu snapshots: whether its tracked columns changed."""
     frames = read_raw_tables(spark, source_dir, ("menu", "menu_next"))
     return checks.menu_change_flags(staging.stage_menu(frames["menu"], DAY1), staging.stage_menu(frames["menu_next"], DAY2))
 
 
 def customer_change_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per member in both snapshots: whether the type-1 comparison sees a change."""
     frames = read_raw_tables(spark, source_dir, ("customer_loyalty", "customer_loyalty_next"))
     return checks.customer_change_flags(
         staging.stage_customer_loyalty(frames["customer_loyalty"], DAY1),
@@ -406,10 +427,12 @@ def recent_orders_window(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_tieback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue at staging, fact and report, side by side."""
     return checks.revenue_tieback(day_one(spark, source_dir))
 
 
 def lost_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct staged lines and revenue that never reach the report, by first reason."""
     return checks.lost_lines(day_one(spark, source_dir))
 
 
