@@ -455,21 +455,49 @@ def load_fact(
 def _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_changed) -> list[tuple[str, int]]:
     q_rows = wh.write("warehouse", T.LINE_QUARANTINE, quarantine)
     if first or not wh.exists("warehouse", "fact_order_line"):
-        nxt = source
-    else:
-        nxt = merge_fact(
-            wh.read("warehouse", "fact_order_line"),
-            source,
-            as_of,
-            dims.menu,
-            freeze_cogs=freeze_cogs,
-            only_changed=only_changed,
-            menu_rows=dims.menu_rows,
-        )
+        f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, source, partition=fact_partition())
+        return [("fact_order_line", f_rows), ("line_quarantine", q_rows)]
+    fact = wh.read("warehouse", "fact_order_line")
+    nxt = merge_fact(
+        fact,
+        source,
+        as_of,
+        dims.menu,
+        freeze_cogs=freeze_cogs,
+        only_changed=only_changed,
+        menu_rows=dims.menu_rows,
+    )
+    if only_changed:
+        replace_changed_months(wh, fact, nxt, as_of)
+        return [("fact_order_line", wh.read("warehouse", "fact_order_line").count()), ("line_quarantine", q_rows)]
     f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, nxt, partition=fact_partition())
     return [("fact_order_line", f_rows), ("line_quarantine", q_rows)]
 
 
+def replace_changed_months(wh: Warehouse, before: DataFrame, after: DataFrame, as_of: dt.datetime) -> None:
+    """Rewrite only the fact months holding rows this load changed or inserted.
+
+    Rows stamped at ``as_of`` are the changed ones; a changed row whose order
+    month moved also touches its old month.  Every other month keeps its
+    files untouched.  The set of months is small (one value per month).
+    """
+    part = fact_partition()
+    nxt = after.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changed = nxt.where(F.col("_dw_update_ts") == _ts(as_of))
+        new_months = changed.select(part.value.alias(part.name))
+        old_months = before.join(changed.select("order_detail_id"), "order_detail_id", "left_semi").select(
+            part.value.alias(part.name)
+        )
+        touched = sorted(r[0] for r in new_months.unionByName(old_months).distinct().collect())
+        if not touched:
+            return
+        content = nxt.where(part.value.isin(touched))
+        wh.replace_partitions("warehouse", T.FACT_ORDER_LINE, content, part, touched)
+    finally:
+        nxt.unpersist()
+
+
 @dataclass(frozen=True)
 class RefreshOptions:
     """How a daily refresh merges; the defaults are plain comparisons, NOT IN deletes and full rewrites."""

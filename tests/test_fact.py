@@ -126,3 +126,26 @@ def test_merge_only_changed(spark):
 def test_delete_where_keeps_unknown(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, late boolean")
     assert sorted(r["id"] for r in delete_where(df, F.col("late")).collect()) == [2, 3]
+
+
+def test_unchanged_rerun_rewrites_no_month(spark, tiny):
+    from kerbside.plans import queries as Q
+
+    wh = Q.day_one(spark, tiny)
+    before = spark.sql(f"SHOW PARTITIONS {wh.name('warehouse', 'fact_order_line')}").collect()
+    locations = {
+        r[0]: spark.sql(
+            f"DESCRIBE FORMATTED {wh.name('warehouse', 'fact_order_line')} PARTITION (_order_month = '{r[0].split('=')[1]}')"
+        ).where("col_name = 'Location'").first()[1]
+        for r in before
+    }
+    W.refresh_warehouse(wh, Q.raw(spark, tiny), D2, W.RefreshOptions(only_changed=True))
+    fact = wh.read("warehouse", "fact_order_line")
+    assert {r[0] for r in fact.select("_dw_update_ts").distinct().collect()} == {D1}
+    after = spark.sql(f"SHOW PARTITIONS {wh.name('warehouse', 'fact_order_line')}").collect()
+    assert after == before
+    for part, loc in locations.items():
+        now = spark.sql(
+            f"DESCRIBE FORMATTED {wh.name('warehouse', 'fact_order_line')} PARTITION (_order_month = '{part.split('=')[1]}')"
+        ).where("col_name = 'Location'").first()[1]
+        assert now == loc
