@@ -469,3 +469,8 @@ def publish_with_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = day_one(spark, source_dir)
     reports.publish_monthly_menu_sales(wh)
     return governance.read_comments(wh)
+
+
+def monthly_fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines and revenue per order month after day one; NULL month for undated lines."""
+    return W.monthly_fact_totals(day_one(spark, source_dir))
