@@ -83,30 +83,107 @@ class _Table:
         return out
 
 
-class BytePairEncoder:
-    """A byte-level vocabulary with its merges, as the ``tokenizers`` library stores them."""
+def _cut(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The ids between neighbouring bounds, as little-endian 32-bit numbers."""
+    joined, at = ids.astype("<u4").tobytes(), (4 * bounds).tolist()
+    return [joined[a:b] for a, b in zip(at, at[1:], strict=False)]
+
+
+class PairMerger:
+    """A byte-level vocabulary with its ranked merges, as the ``tokenizers`` library stores them."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
         vocab, merges, alphabet = stored["model"]["vocab"], stored["model"]["merges"], _byte_alphabet()
+        ending = stored["model"]["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        size = max([*vocab.values(), *self.special.values()]) + 1
-        self.bytes: list[bytes] = [b""] * size
+        self.bytes: list[bytes] = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for token, i in vocab.items():
             if token not in self.special:
-                self.bytes[i] = bytes(alphabet[c] for c in token)
+                self.bytes[i] = bytes(alphabet[c] for c in (token.removesuffix(ending) if ending else token))
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
-        self.single = np.array([vocab[c] for c, _ in sorted(alphabet.items(), key=lambda x: x[1])])
+        letters = sorted(alphabet, key=alphabet.get)
+        self.single = np.array([vocab[c] for c in letters])
+        self.last = np.array([vocab[c + ending] for c in letters])
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
-        left, right, whole = (np.array([vocab[f(p)] for p in pairs]) for f in (lambda p: p[0], lambda p: p[1], "".join))
-        self.merges = _Table(left << 20 | right, np.arange(len(pairs)) << 20 | whole)
-        self._build_trie([(b, i) for i, b in enumerate(self.bytes) if b and i not in self.special.values()])
+        left, right, whole = (np.array([vocab[f(p)] for p in pairs]) for f in (lambda p: p[0], lambda p: p[1], lambda p: p[0].removesuffix(ending) + p[1] if ending else p[0] + p[1]))
+        self.merges = _Table(left << 20 | right, np.arange(len(pairs)))  # to the merge's rank
+        self.merged = whole
+        self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Encode by applying the first-ranked merge again and again.
+
+        Returns each word's token ids as little-endian 32-bit numbers.  Words
+        of similar length are merged side by side.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order, out, at = np.argsort(sizes, kind="stable"), [b""] * len(words), 0
+        ordered = sizes[order]
+        while at < len(order):
+            width = int(ordered[at])
+            stop = int(np.searchsorted(ordered, width + width // 4, "right"))
+            group = order[at : min(stop, at + max(1, (1 << 18) // width))].tolist()
+            for i, ids in zip(group, self._merge_block([words[i] for i in group]), strict=True):
+                out[i] = ids
+            at += len(group)
+        return out
+
+    def _merge_block(self, words: list[bytes]) -> list[bytes]:
+        size = np.array([len(w) for w in words])
+        width = int(size.max(initial=0)) + 2  # an empty place at either end of each word
+        ids = np.full((len(words), width), -1, np.int64)
+        ids[(np.arange(width) > 0) & (np.arange(width) <= size[:, None])] = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        ids[np.arange(len(words)), size] = self.last[[w[-1] for w in words]]
+        ids, none = ids.ravel(), np.int32(1 << 30)
+
+        def ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            both = np.flatnonzero((left >= 0) & (right >= 0))
+            found, out = self.merges.get(left[both] << 20 | right[both]), np.full(len(left), none)
+            out[both] = np.where(found >= 0, found, none)
+            return out
+
+        before, after = np.arange(len(ids)) - 1, np.arange(len(ids)) + 1
+        best = np.append(ranks(ids[:-1], ids[1:]), none).reshape(len(words), width)
+        rows = np.arange(len(words))  # the words that ``best`` still holds
+        while len(rows):
+            column = best.argmin(1)
+            rank = best[np.arange(len(rows)), column]
+            open_ = rank < none
+            if 4 * np.count_nonzero(open_) < 3 * len(rows):
+                best, rows, column, rank = best[open_], rows[open_], column[open_], rank[open_]
+                here = np.arange(len(rows))
+            else:
+                here = np.flatnonzero(open_)
+                column, rank = column[here], rank[here]
+            if not len(here):
+                break
+            base = rows[here] * width
+            at = base + column
+            gone = after[at]
+            behind, ahead = before[at], after[gone]
+            ids[at], ids[gone], after[at] = self.merged[rank], -1, ahead
+            before[np.minimum(ahead, len(ids) - 1)] = at
+            best[here, gone - base] = none
+            best[here, column] = ranks(ids[at], ids[np.minimum(ahead, len(ids) - 1)])
+            inner = column > 1
+            best[here[inner], (behind - base)[inner]] = ranks(ids[behind[inner]], ids[at[inner]])
+        kept = np.flatnonzero(ids >= 0)
+        return _cut(ids[kept], np.searchsorted(kept, np.arange(len(words) + 1) * width))
+
+
+class BytePairEncoder(PairMerger):
+    """Encodes whole texts: tokens are proposed, verified, and merged exactly where that fails."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        special = set(self.special.values())
+        self._build_trie([(b, i) for i, b in enumerate(self.bytes) if b and i not in special])
         self.pairs = np.zeros(0, np.int64)  # neighbours tried so far, sorted
         self.fits = np.zeros(0, bool)
         self.cache: dict[str, bytes] = {}
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def _build_trie(self, tokens: list[tuple[bytes, int]]) -> None:
         nodes, ends = {b"": 0}, {}
@@ -136,51 +213,6 @@ class BytePairEncoder:
             at, node = at[inside], node[inside]
         return token, length
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Encode by applying the first-ranked merge again and again, for words of any lengths."""
-        out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        while order:
-            width = len(words[order[0]])
-            group = [order[0]]
-            while len(group) < len(order) and len(words[order[len(group)]]) <= width + width // 4 and len(group) * width < 1 << 18:
-                group.append(order[len(group)])
-            order = order[len(group) :]
-            for i, ids in zip(group, self._merge_block([words[i] for i in group]), strict=True):
-                out[i] = ids
-        return out
-
-    def _merge_block(self, words: list[bytes]) -> list[np.ndarray]:
-        size = np.array([len(w) for w in words])
-        width = int(size.max(initial=0)) + 1
-        ids = np.full((len(words), width), -1, np.int64)
-        ids[np.arange(width) < size[:, None]] = self.single[np.frombuffer(b"".join(words), np.uint8)]
-        none = np.int64(1 << 62)
-
-        def ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            found = self.merges.get(np.where((left >= 0) & (right >= 0), left << 20 | right, (1 << 40) - 1))
-            return np.where(found >= 0, found, none)
-
-        best = np.full(ids.shape, none)
-        best[:, :-1] = ranks(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(words), -1)
-        rows = np.arange(len(words))
-        columns = np.arange(width)
-        while len(rows):
-            at = best[rows].argmin(1)
-            found = best[rows, at]
-            rows, at, found = rows[found < none], at[found < none], found[found < none]
-            if not len(rows):
-                break
-            move = np.minimum(columns + (columns > at[:, None]), width - 1)
-            ids[rows] = np.take_along_axis(ids[rows], move, 1)
-            best[rows] = np.take_along_axis(best[rows], move, 1)
-            ids[rows, width - 1], best[rows, width - 1] = -1, none
-            ids[rows, at] = found & ((1 << 20) - 1)
-            best[rows, at] = ranks(ids[rows, at], ids[rows, np.minimum(at + 1, width - 1)])
-            before = at > 0
-            best[rows[before], at[before] - 1] = ranks(ids[rows[before], at[before] - 1], ids[rows[before], at[before]])
-        return [row[row >= 0] for row in ids]
-
     def _neighbours_fit(self, pairs: np.ndarray) -> np.ndarray:
         """Whether each pair of tokens, joined, is encoded as this very pair."""
         if not len(pairs):
@@ -190,7 +222,8 @@ class BytePairEncoder:
         if len(new):
             left, right = new >> 20, new & ((1 << 20) - 1)
             alone = self.merge([self.bytes[a] + self.bytes[b] for a, b in zip(left.tolist(), right.tolist(), strict=True)])
-            fits = np.array([len(m) == 2 and m[0] == a and m[1] == b for m, a, b in zip(alone, left, right, strict=True)], bool)
+            wanted = _cut(np.column_stack([left, right]).ravel(), np.arange(len(new) + 1) * 2)
+            fits = np.array([a == b for a, b in zip(alone, wanted, strict=True)], bool)
             known = np.concatenate([self.pairs, new])
             order = np.argsort(known, kind="stable")
             self.pairs, self.fits = known[order], np.concatenate([self.fits, fits])[order]
@@ -216,17 +249,14 @@ class BytePairEncoder:
         ids, owner = token[chosen], np.searchsorted(stop, chosen, "right")
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         fits = self._neighbours_fit(ids[inner] << 20 | ids[inner + 1])
-        joined, cut = ids.astype("<u4").tobytes(), (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
-        out = [joined[a:b] for a, b in zip(cut, cut[1:], strict=False)]
+        out = _cut(ids, np.searchsorted(owner, np.arange(len(words) + 1)))
         failed = np.unique(owner[inner[~fits]]).tolist()
         for i, exact in zip(failed, self.merge([words[i] for i in failed]), strict=True):
-            out[i] = exact.astype("<u4").tobytes()
+            out[i] = exact
         return out
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode new chunks and remember them."""
-        if len(self.cache) + len(chunks) > CACHED_CHUNKS:
-            self.cache.clear()
         words = {c: _split_words(c) for c in chunks}
         flat = list(set(chain.from_iterable(words.values())))
         ids = dict(zip(flat, self.encode_words([w.encode("utf-8", "surrogatepass") for w in flat]), strict=True))
@@ -240,8 +270,8 @@ class BytePairEncoder:
             parts.append([c for p in pieces for c in ([p] if p in self.special else _CHUNK.findall(p))])
         new = set().union(*parts) - self.cache.keys() - self.special.keys()
         if new:
-            if len(self.cache) + len(new) > CACHED_CHUNKS:
-                new = set().union(*parts) - self.special.keys()
+            if len(self.cache) + len(new) > CACHED_CHUNKS:  # keep what is in use
+                self.cache = {c: self.cache[c] for c in set().union(*parts) - new - self.special.keys()}
             self._learn(new)
             self.cache.update((t, np.array([i], "<u4").tobytes()) for t, i in self.special.items())
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, p)), "<u4") for p in parts]
