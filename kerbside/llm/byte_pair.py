@@ -16,11 +16,13 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 # White space as Unicode defines it; Python's \s also takes U+001C to U+001F.
 _WHITE = "\t-\r \x85\xa0  -     　"
@@ -30,7 +32,7 @@ _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
 _TRAILING = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c != "'")
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
 
 
 def _split_words(chunk: str) -> list[str]:
@@ -287,17 +289,15 @@ def load_encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(path)
 
 
-def _slices(texts: pd.Series, characters: int = 1 << 21):
+def _slices(texts: pa.Array, characters: int = 1 << 21):
     """Lists of texts of about ``characters`` in total, so that working memory stays bounded."""
-    held, total = [], 0
-    for text in texts:
-        held.append(text)
-        total += len(text or "")
-        if total >= characters:
-            yield held
-            held, total = [], 0
-    if held:
-        yield held
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        done = sizes[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(sizes, done + characters, "right")))
+        yield texts.slice(at, stop - at).to_pylist()
+        at = stop
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "ids") -> DataFrame:
@@ -307,10 +307,14 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
     text gives an empty array.
     """
 
-    @pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        encoder = load_encoder(vocabulary)
-        return pd.Series([i.astype(np.int32) for part in _slices(texts) for i in encoder.encode_batch(part)], dtype=object)
+    @arrow_udf(ArrayType(IntegerType()))
+    def ids(texts: pa.Array) -> pa.Array:
+        encoder, parts = load_encoder(vocabulary), []
+        for some in _slices(texts):
+            coded = encoder.encode_batch(some)
+            bounds = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(coded).view(np.int32))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return docs.withColumn(into, ids(F.col(text)))
 
@@ -318,10 +322,15 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add ``into``, the text of the token ids in ``ids``; a null array gives an empty text."""
 
-    @pandas_udf("string")
-    def texts(arrays: pd.Series) -> pd.Series:
-        encoder = load_encoder(vocabulary)
-        return pd.Series([encoder.decode(a) if a is not None else "" for a in arrays], dtype=object)
+    @arrow_udf(StringType())
+    def texts(arrays: pa.Array) -> pa.Array:
+        encoder, parts = load_encoder(vocabulary), []
+        for at in range(0, len(arrays), 256):
+            some = arrays.slice(at, 256)
+            flat, size = some.flatten().to_numpy(), pc.fill_null(pc.list_value_length(some), 0).to_numpy()
+            stop = np.cumsum(size)
+            parts.append(pa.array([encoder.decode(flat[b - n : b]) for b, n in zip(stop, size, strict=True)], pa.string()))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return tokens.withColumn(into, texts(F.col(ids)))
 
