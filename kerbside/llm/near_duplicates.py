@@ -17,7 +17,7 @@ from math import lgamma
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.components import connected_components
@@ -114,29 +114,32 @@ def likely(a: np.ndarray, b: np.ndarray, fewest: list[int]) -> np.ndarray:
     return alive
 
 
-def _membership(ids: DataFrame) -> np.ndarray:
-    """A bit set of fixed size that holds the hash of every value of ``ids.id``.
+def membership(ids: DataFrame, value: Column) -> np.ndarray:
+    """A bit set of fixed size that holds every 64-bit hash ``value`` of ``ids``.
 
     A set bit may belong to another value, so what passes is joined exactly
     afterwards; the filter only spares most rows the way there.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    words = ids.select(F.shiftright(bit, 6).alias("w"), F.expr("shiftleft(1L, int(pmod(xxhash64(id), 64)))").alias("b"))
-    found = words.groupBy("w").agg(F.bit_or("b").alias("b")).toPandas()  # FILTER_BITS / 64 rows at most
+    bit = F.pmod(value, F.lit(FILTER_BITS))
+    words = ids.select(F.shiftright(bit, 6).alias("w"), F.pmod(value, F.lit(64)).cast("int").alias("k"))
+    found = words.groupBy("w").agg(F.bit_or(F.expr("shiftleft(1L, k)")).alias("b")).toPandas()  # FILTER_BITS / 64 rows at most
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[found["w"].to_numpy(np.int64)] = found["b"].to_numpy(np.int64)
     return bits
 
 
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may belong to a value that ``bits`` was made from."""
+    return (bits[(hashes % FILTER_BITS) >> 6] >> (hashes % 64) & 1).astype(bool)
+
+
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id`` and ``shingles`` (64-bit hashes as bytes) of the documents named in ``ids.id``."""
-    bits = docs.sparkSession.sparkContext.broadcast(_membership(ids))
+    bits = docs.sparkSession.sparkContext.broadcast(membership(ids, F.xxhash64("id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            h = batch.column(2).to_numpy()
-            held = bits.value[(h % FILTER_BITS) >> 6] >> (h % 64) & 1
-            some = batch.filter(pa.array(held.astype(bool)))
+            some = batch.filter(pa.array(may_hold(bits.value, batch.column(2).to_numpy())))
             for i, texts in _texts(iter([some])):
                 yield pa.record_batch([pa.array(i, pa.int64()), pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], ["id", "shingles"])
 
@@ -157,7 +160,7 @@ def _check(pairs: DataFrame, sketches: DataFrame, fewest: list[int]) -> DataFram
     return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb").mapInArrow(prune, "a long, b long")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets share at least ``percent`` of their union."""
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5
     pairs = save(_check(stars.select("a", "b").distinct(), sketches, fewest), "pairs")
     involved = met.select("id").distinct()
     sets = save(_shingles_of(docs, involved).dropDuplicates(["id"]), "shingles")
-    links = save(_confirm(pairs, sets, percent), "links")
+    links = save(confirm_pairs(pairs, sets, percent), "links")
     parts = connected_components(links)
 
     placed = met.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -248,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5
     apart = save(placed.join(middle, "key").withColumn("probe", F.col("component") != F.col("main")), "apart")
     open_ = apart.where("probe").select("key").distinct()
     mixed = apart.join(open_, "key", "left_semi").join(sketches, "id")
-    more = save(_confirm(_rest(mixed, fewest), sets, percent), "links")
+    more = save(confirm_pairs(_rest(mixed, fewest), sets, percent), "links")
     groups = connected_components(links.union(more)) if not more.isEmpty() else parts
 
     reached = members.join(groups, members.id == groups.node, "left").select(
