@@ -160,52 +160,62 @@ def _check(pairs: DataFrame, sketches: DataFrame, fewest: list[int]) -> DataFram
     return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb").mapInArrow(prune, "a long, b long")
 
 
+def share_enough(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets of hashes share at least ``percent`` of their union."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _hashes(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_buffer(), np.uint64) for s in column]
+
+
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets share at least ``percent`` of their union."""
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [share_enough(x, y, percent) for x, y in zip(_hashes(batch.column(2)), _hashes(batch.column(3)), strict=True)]
             yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb").mapInArrow(exact, "a long, b long")
 
 
-def _rest(mixed: DataFrame, fewest: list[int]) -> DataFrame:
-    """Pairs within buckets, one side in ``probe``, from different components, that pass the comparison.
+def _rest(mixed: DataFrame, fewest: list[int], percent: int) -> DataFrame:
+    """Links within buckets between a ``probe`` and members of other components.
 
-    ``mixed`` holds ``key``, ``id``, ``component``, ``probe``, ``n`` and ``signature``.
+    ``mixed`` holds ``key``, ``id``, ``component``, ``probe``, ``n``, ``signature`` and ``shingles``.
     Members and probes of a bucket are cut into blocks and each two blocks meet
-    in a task of their own.  A pair is formed only in the first band it shares.
+    in a task of their own.  A pair is looked at only in the first band it
+    shares, and one confirmed link is enough for a probe and a component.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     every = F.sequence(F.lit(0), blocks - 1)
-    columns = ["key", "id", "component", "signature"]
+    columns = ["key", "id", "component", "signature", "shingles"]
     members = mixed.select(*columns, F.lit(False).alias("probe"), own.alias("row"), F.explode(every).alias("column"))
     probes = mixed.where("probe").select(*columns, "probe", F.explode(every).alias("row"), own.alias("column"))
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         probe = table["probe"].to_numpy()
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(len(table), -1)
-        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
+        ids, component, sets = table["id"].to_numpy(), table["component"].to_numpy(), _hashes(table["shingles"])
         members, bands = np.flatnonzero(~probe), band_keys(signatures.reshape(-1, BANDS, BAND_SIZE))
-        band, out = int(np.flatnonzero(bands[0] == key[0].as_py())[0]), [np.zeros((0, 2), np.int64)]
+        band, out = int(np.flatnonzero(bands[0] == key[0].as_py())[0]), []
         for p in np.flatnonzero(probe):
             other = members[component[members] != component[p]]
             other = other[likely(signatures[other], np.broadcast_to(signatures[p], (len(other), POSITIONS)), fewest)]
             other = other[~(bands[other, :band] == bands[p, :band]).any(1)]
-            out.append(np.column_stack([np.minimum(ids[other], ids[p]), np.maximum(ids[other], ids[p])]))
-        pairs = np.unique(np.concatenate(out), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            alike, linked = (signatures[other] == signatures[p]).sum(1), set()
+            for o in other[np.argsort(-alike, kind="stable")]:
+                if component[o] not in linked and share_enough(sets[p], sets[o], percent):
+                    linked.add(component[o])
+                    out.append((ids[p], ids[o]))
+        return pa.table({c: pa.array([pair[k] for pair in out], pa.int64()) for k, c in enumerate("ab")})
 
-    return members.unionByName(probes).groupBy("key", "row", "column").applyInArrow(compare, "a long, b long").distinct()
+    return members.unionByName(probes).groupBy("key", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5) -> DataFrame:
@@ -250,8 +260,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5
     middle = centres.join(parts, F.col("centre") == F.col("node"), "left").select("key", F.coalesce("component", "centre").alias("main"))
     apart = save(placed.join(middle, "key").withColumn("probe", F.col("component") != F.col("main")), "apart")
     open_ = apart.where("probe").select("key").distinct()
-    mixed = apart.join(open_, "key", "left_semi").join(sketches, "id")
-    more = save(confirm_pairs(_rest(mixed, fewest), sets, percent), "links")
+    mixed = apart.join(open_, "key", "left_semi").join(sketches, "id").join(sets, "id")
+    more = save(_rest(mixed, fewest, percent), "links")
     groups = connected_components(links.union(more)) if not more.isEmpty() else parts
 
     reached = members.join(groups, members.id == groups.node, "left").select(
