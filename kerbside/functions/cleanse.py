@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A wide decimal that holds any amount the sources send before narrowing.
-_WIDE_DECIMAL = "decimal(38,10)"
 
 # Served times arrive as text of exactly this shape.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -28,13 +27,13 @@ def to_cents(c: Column, precision: int = 10) -> Column:
 
 
 def text_to_cents(c: Column, precision: int = 10) -> Column:
-    """Read padded text as money: ``' 1.005 '`` gives 1.01, ``'n/a'`` and ``''`` give NULL."""
-    return to_cents(F.trim(c).try_cast(_WIDE_DECIMAL), precision)
+    """Read padded text as money, rounded once: ``' 1.005 '`` gives 1.01, words and too large values give NULL."""
+    return F.trim(c).try_cast(f"decimal({precision},2)")
 
 
 def text_to_rounded_int(c: Column) -> Column:
     """Read padded numeric text as an integer rounded half away from zero (``' 2'`` gives 2)."""
-    return F.round(F.trim(c).try_cast(_WIDE_DECIMAL), 0).cast("bigint")
+    return F.trim(c).try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def text_to_int(c: Column) -> Column:

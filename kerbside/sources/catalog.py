@@ -120,12 +120,14 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def read(self, layer: str, table: str, with_partitions: bool = False) -> DataFrame:
-        """The table's current rows in its spec's columns; storage-only partition columns are hidden."""
+        """The table's current rows; storage-only partition columns are hidden."""
         df = self.spark.table(self.name(layer, table))
-        spec = self._specs.get((layer, table))
-        if spec is None or with_partitions or df.columns == spec.names:
-            return df
-        return df.select(*spec.names)
+        return df if with_partitions else df.drop(*self.storage_columns(layer, table))
+
+    def storage_columns(self, layer: str, table: str) -> list[str]:
+        """The columns a table is partitioned by, which serve storage alone, as the catalog has them."""
+        columns = self.spark.catalog.listColumns(f"{self.database(layer)}.{table}")
+        return [c.name for c in columns if c.isPartition]
 
     def rows(self, layer: str, table: str) -> int | None:
         """Rows written by the last load of a table in this session, if known."""
@@ -306,8 +308,8 @@ class Warehouse:
         return {r["key"]: r["value"] for r in rows}
 
     def comments(self, layer: str, table: str) -> tuple[str | None, dict[str, str | None]]:
-        """The table comment and each column's comment, as stored in the catalog."""
+        """The table comment and each column's comment, as stored in the catalog; storage columns are left out."""
         db = self.database(layer)
         table_comment = self.spark.catalog.getTable(f"{db}.{table}").description
-        cols = {c.name: c.description for c in self.spark.catalog.listColumns(f"{db}.{table}")}
+        cols = {c.name: c.description for c in self.spark.catalog.listColumns(f"{db}.{table}") if not c.isPartition}
         return table_comment, cols

@@ -80,7 +80,7 @@ def load_strict(wh: Warehouse, path: str, spec: TableSpec) -> int | None:
     try:
         return wh.write("raw", spec, read_csv(wh.spark, path, spec))
     except Exception as err:
-        # Spark reports a FAILFAST parse failure as MALFORMED_RECORD_IN_PARSING.
-        if "MALFORMED" in str(err).upper():
+        # The condition of a FAILFAST parse failure, as Spark prints it before the message.
+        if "[MALFORMED_RECORD_IN_PARSING" in str(err):
             return None
         raise

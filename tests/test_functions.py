@@ -21,9 +21,9 @@ def one(spark, rows, schema, *exprs):
 
 
 def test_text_to_cents(spark):
-    rows = [(" 1.005 ",), ("2.5",), (" 0.25",), ("n/a",), ("",), ("5+",), (None,), ("-3.335",)]
+    rows = [(" 1.005 ",), ("2.5",), (" 0.25",), ("n/a",), ("",), ("5+",), (None,), ("-3.335",), ("1.00499999999999",), ("123456789012.5",)]
     got = one(spark, rows, "s string", C.text_to_cents(F.col("s")).alias("v"))
-    want = [Decimal("1.01"), Decimal("2.50"), Decimal("0.25"), None, None, None, None, Decimal("-3.34")]
+    want = [Decimal("1.01"), Decimal("2.50"), Decimal("0.25"), None, None, None, None, Decimal("-3.34"), Decimal("1.00"), None]
     assert [g[0] for g in got] == want
 
 
