@@ -25,6 +25,7 @@ from kerbside.llm.words import hash_words, mix, windows
 
 COUNTERS = 1 << 18
 _POSTING = np.dtype([("token", "u8"), ("line", "i8"), ("size", "u4"), ("place", "u4")])
+_PLACED = np.dtype([*_POSTING.descr, ("bits", "u8", 4), ("doc", "i8"), ("document", "i8"), ("at", "i4"), ("open", "?")])
 
 
 def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,50 +101,64 @@ def _index(rarity, percent: int, slots: int):
             use = first[owner] & (place < prefix[owner])
             rows = np.zeros(np.count_nonzero(use), _POSTING)
             rows["token"], rows["line"], rows["size"], rows["place"] = shingles[use], prints[owner[use]], size[owner[use]], place[use]
-            slot = (rows["token"] >> np.uint64(20)) % np.uint64(slots)
-            order = np.argsort(slot)
-            rows, cuts = rows[order], np.searchsorted(slot[order], np.arange(slots + 1, dtype=np.uint64))
             yield pa.record_batch([
-                pa.nulls(slots, pa.int64()), pa.nulls(slots, pa.list_(pa.int64())), pa.array(np.arange(slots, dtype=np.int32)),
-                pa.array([rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
+                pa.nulls(slots, pa.int64()), pa.nulls(slots, pa.list_(pa.int64())),
+                pa.array(np.arange(slots, dtype=np.int32)), _by_slot(rows, slots),
             ], names)
 
     return index
 
 
-def _meet(percent: int):
-    """Pairs of lines that share a prefix shingle and may still be similar enough."""
+def _by_slot(rows: np.ndarray, slots: int) -> pa.Array:
+    """The rows of each slot as bytes; all rows of a token are in the same slot."""
+    slot = (rows["token"] >> np.uint64(20)) % np.uint64(slots)
+    order = np.argsort(slot)
+    rows, cuts = rows[order], np.searchsorted(slot[order], np.arange(slots + 1, dtype=np.uint64))
+    return pa.array([rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
 
-    def meet(key: tuple, table: pa.Table) -> pa.Table:
+
+def _may_match(rows: np.ndarray, at: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the shingles from the shared one on could still be enough; all before it differ."""
+    size, left = rows["size"].astype(np.int64), (rows["size"] - rows["place"]).astype(np.int64)
+    return (100 + percent) * np.minimum(left[at], left[other]) >= percent * (size[at] + size[other])
+
+
+def _meetings(rows: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``rows`` (ordered by token and size) of lines that meet and may match, each pair once."""
+    token, size, at, step = rows["token"], rows["size"].astype(np.int64), np.arange(len(rows)), 1
+    while len(at):
+        at = at[at + step < len(rows)]
+        at = at[(token[at] == token[at + step]) & (100 * size[at] >= percent * size[at + step])]  # longer ones follow
+        fits = at[_may_match(rows, at, at + step, percent)]
+        yield fits, fits + step
+        step += 1
+
+
+def _partnered(percent: int):
+    """Lines that share a prefix shingle with a line that they may match."""
+
+    def partnered(key: tuple, table: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(table["postings"].to_pylist()), _POSTING)
         rows = rows[np.lexsort((rows["line"], rows["size"], rows["token"]))]
         new = np.ones(len(rows), bool)
         new[1:] = (rows["token"][1:] != rows["token"][:-1]) | (rows["line"][1:] != rows["line"][:-1])
         rows = rows[new]
-        token, line, size, left = rows["token"], rows["line"], rows["size"].astype(np.int64), (rows["size"] - rows["place"]).astype(np.int64)
-        at, step, out = np.arange(len(rows)), 1, [np.zeros((0, 2), np.int64)]
-        while len(at):
-            at = at[at + step < len(rows)]
-            at = at[(token[at] == token[at + step]) & (100 * size[at] >= percent * size[at + step])]  # longer ones follow
-            other = at + step
-            fits = (100 + percent) * np.minimum(left[at], left[other]) >= percent * (size[at] + size[other])
-            a, b = line[at[fits]], line[other[fits]]
-            out.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
-            step += 1
-        pairs = np.unique(np.concatenate(out), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return meet
-
-
-def _sets_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` of the lines whose print is in ``lines.id``."""
+        found = np.zeros(len(rows), bool)
+        for at, other in _meetings(rows, percent):
+            found[at] = found[other] = True
+        return pa.table({"id": np.unique(rows["line"][found])})
+
+    return partnered
+
+
+def _sets_of(docs: DataFrame, lines: DataFrame, rarity) -> DataFrame:
+    """``id`` and ``shingles``, rare ones first, of the lines whose print is in ``lines.id``."""
     bits = docs.sparkSession.sparkContext.broadcast(membership(lines, F.col("id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _texts(batches):
             found, owner, count = _shingles(batch.column(0).to_pylist())
-            shingles, _, bounds, prints = _line_sets(found, owner, None, int(count.sum()))
+            shingles, _, bounds, prints = _line_sets(found, owner, rarity.value, int(count.sum()))
             some = np.unique(prints, return_index=True)[1]
             some = some[may_hold(bits.value, prints[some])]
             yield pa.record_batch([pa.array(prints[some]), pa.array([shingles[bounds[i] : bounds[i + 1]].tobytes() for i in some], pa.binary())], ["id", "shingles"])
@@ -151,6 +166,82 @@ def _sets_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"]).join(lines, "id", "left_semi")
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """256 bits: whether an odd number of shingles falls in each bucket.
+
+    A shingle that only one of two sets holds changes one bit, so two sets
+    differ in at least as many shingles as their bits do.
+    """
+    return np.packbits(np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.uint64)
+
+
+def _earlier_lines(lines: DataFrame, percent: int, slots: int, nearest: bool) -> DataFrame:
+    """Pairs of an ``open`` line ``b`` and an earlier line ``a`` that it may match.
+
+    ``lines`` holds ``id``, ``shingles``, ``open`` and the line's first place in
+    the corpus, ``first``.  With ``nearest`` each open line gets one pair, with
+    the candidate that seems closest; else it gets all.
+    """
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _texts(batches):
+            parts = [np.zeros(0, _PLACED)]
+            for i, s, *rest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                shingles = np.frombuffer(s, np.uint64)
+                part = np.zeros(len(shingles) - (percent * len(shingles) + 99) // 100 + 1, _PLACED)
+                part["token"], part["place"], part["size"] = shingles[: len(part)], np.arange(len(part)), len(shingles)
+                part["line"], part["bits"] = i, _parities(shingles)
+                part["open"], part["doc"], part["document"], part["at"] = rest
+                parts.append(part)
+            yield pa.record_batch([pa.array(np.arange(slots, dtype=np.int32)), _by_slot(np.concatenate(parts), slots)], ["slot", "postings"])
+
+    def meet(key: tuple, table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table["postings"].to_pylist()), _PLACED)
+        rows = rows[np.lexsort((rows["line"], rows["size"], rows["token"]))]
+        rank = np.empty(len(rows), np.int64)
+        rank[np.lexsort((rows["at"], rows["document"], rows["doc"]))] = np.arange(len(rows))
+        best, closest, out = np.full(len(rows), -1), np.full(len(rows), 257), [np.zeros((0, 3), np.int64)]
+        bits, size = rows["bits"], rows["size"].astype(np.int64)
+        for pair in _meetings(rows, percent):
+            for later, earlier in (pair, pair[::-1]):
+                use = (rank[later] > rank[earlier]) & rows["open"][later]
+                b, a = later[use], earlier[use]
+                apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+                both = size[a] + size[b]
+                near = (100 + percent) * (both - apart) >= 2 * percent * both  # else they differ in too many shingles
+                a, b, apart = a[near], b[near], apart[near]
+                if nearest:
+                    closer = apart < closest[b]
+                    best[b[closer]], closest[b[closer]] = a[closer], apart[closer]
+                elif len(b):
+                    out.append(np.column_stack([rows["line"][a], rows["line"][b], apart]))
+        if nearest:
+            b = np.flatnonzero(best >= 0)
+            out.append(np.column_stack([rows["line"][best[b]], rows["line"][b], closest[b]]))
+        return pa.table(dict(zip(("a", "b", "apart"), np.unique(np.concatenate(out), axis=0).T, strict=True)))
+
+    placed = lines.select("id", "shingles", "open", "first.*").mapInArrow(index, "slot int, postings binary")
+    met = placed.groupBy("slot").applyInArrow(meet, "a long, b long, apart long")
+    if nearest:
+        return met.groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a")).select("a", "b")
+    return met.select("a", "b").distinct()
+
+
+def _later_matches(lines: DataFrame, percent: int, slots: int) -> DataFrame:
+    """``print`` of every line of ``lines(id, shingles, first)`` that matches an earlier one.
+
+    One match is enough, so each line is first compared with its nearest
+    candidate; only lines that this leaves open are compared with all others.
+    """
+    sets = lines.select("id", "shingles")
+    near = _earlier_lines(lines.withColumn("open", F.lit(True)), percent, slots, nearest=True)
+    settled = save(confirm_pairs(save(near, "line-pairs"), sets, percent).select(F.col("b").alias("print")), "line-matches")
+    done = settled.select(F.col("print").alias("id"), F.lit(False).alias("open"))
+    left = lines.join(done, "id", "left").withColumn("open", F.coalesce("open", F.lit(True)))
+    rest = save(_earlier_lines(left, percent, slots, nearest=False), "line-pairs")
+    return settled.union(confirm_pairs(rest, sets, percent).select("b")).distinct()
+
+
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text", removed: str | None = None) -> DataFrame:
     """Cut every line from ``text`` that repeats an earlier line of the corpus.
 
@@ -169,16 +260,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text"
     schema = "document long, prints array<long>, slot int, postings binary"
     indexed = save(texts.mapInArrow(_index(rarity, percent, slots), schema), "line-index")
 
-    pairs = save(indexed.where("slot is not null").groupBy("slot").applyInArrow(_meet(percent), "a long, b long").distinct(), "line-pairs")
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    links = save(confirm_pairs(pairs, save(_sets_of(texts, involved), "line-sets"), percent), "line-links")
-
-    order = docs.select("doc_id", document.alias("document")).distinct()
+    order = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), document.alias("document")).distinct()
     lines = indexed.where("slot is null").select("document", F.posexplode("prints").alias("line", "print")).where("print != 0").distinct()
-    placed = save(lines.join(order, "document").select("print", F.struct("doc_id", "document", "line").alias("at")), "lines")
+    placed = save(lines.join(order, "document").select("print", F.struct("doc", "document", "line").alias("at")), "lines")
     firsts = placed.groupBy("print").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-    a, b = (firsts.select(F.col("print").alias(c), F.col("first").alias(f"first_{c}")) for c in "ab")
-    later = links.join(a, "a").join(b, "b").select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("print")).distinct()
+
+    partnered = indexed.where("slot is not null").groupBy("slot").applyInArrow(_partnered(percent), "id long")
+    involved = save(partnered.distinct(), "line-ids")
+    sets = _sets_of(texts, involved, rarity).join(firsts.select(F.col("print").alias("id"), "first"), "id")
+    later = _later_matches(save(sets, "line-sets"), percent, slots)
     cut = firsts.join(later.withColumn("similar", F.lit(True)), "print", "left").where("n > 1 or similar")
     gone = placed.join(cut, "print").where(F.col("similar").isNotNull() | (F.col("at") != F.col("first")))
     lists = save(gone.groupBy(F.col("at.document").alias("_cut_from")).agg(F.collect_list("at.line").alias("_cut")), "cut-lines")
