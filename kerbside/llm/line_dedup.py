@@ -139,6 +139,11 @@ def _partnered(percent: int):
 
     def partnered(key: tuple, table: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(table["postings"].to_pylist()), _POSTING)
+        order = np.argsort(rows["token"])
+        token, shared = rows["token"][order], np.zeros(len(rows), bool)
+        shared[1:] = token[1:] == token[:-1]
+        shared[:-1] |= shared[1:]
+        rows = rows[order[shared]]  # most shingles occur once
         rows = rows[np.lexsort((rows["line"], rows["size"], rows["token"]))]
         new = np.ones(len(rows), bool)
         new[1:] = (rows["token"][1:] != rows["token"][:-1]) | (rows["line"][1:] != rows["line"][:-1])
