@@ -4,8 +4,9 @@ A line is the set of its five-word shingles.  Shingles are put in one global
 order, rare ones first.  Two lines that share enough of their shingles must then
 share one within a short prefix of each, so only prefixes are joined.  Lengths
 and the places of the shared shingle rule out most pairs that meet; the rest
-are confirmed on their full sets.  Of lines that match, the earliest in the
-corpus stays.
+are confirmed on their full sets.  One earlier match is enough to cut a line, so
+each line is compared with its nearest candidate first and with the others only
+if that fails.
 """
 
 from __future__ import annotations
