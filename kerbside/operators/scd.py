@@ -4,7 +4,9 @@ Both merges join the target to the source snapshot once, on the natural key
 (a full outer join with presence markers), and compute every row of the next
 state in a single projection.  NULL keys never match, so a source row with a
 NULL key is inserted again on each run, as SQL ``=`` implies.  A source key
-held by two differing rows makes the merge ambiguous and fails the load.
+held by two differing rows makes the merge ambiguous: the type-2 merge fails
+the load, the type-1 merge can hold such keys back instead.  Rows without a key
+are spread over the tasks by a hash of the row.
 """
 
 from __future__ import annotations
@@ -22,26 +24,41 @@ OPEN_END = dt.datetime(9999, 12, 31)
 
 _T, _S = "t", "s"
 _T_HERE, _S_HERE = "_kb_t", "_kb_s"
+_SPREAD, _ROWS, _HELD = "_kb_spread", "_kb_rows", "_kb_held"
 
 
-def require_unique(df: DataFrame, key: str, what: str) -> DataFrame:
-    """``df`` unchanged, but the job fails when a non-NULL ``key`` has two rows.
+def _spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a second join key: 0, or a hash of the row where ``key`` is NULL."""
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.withColumn(_SPREAD, F.when(F.col(key).isNull(), row_hash).otherwise(F.lit(0)))
 
-    The check is part of the plan (no extra job): the window shares the
-    shuffle on ``key`` with the merge join that follows.
-    """
-    counted = df.withColumn("_kb_dupes", F.count(F.lit(1)).over(Window.partitionBy(key)))
+
+def _counted(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with the number of rows that share its key; the merge join reuses this shuffle."""
+    return _spread(df, key).withColumn(_ROWS, F.count(F.lit(1)).over(Window.partitionBy(key, _SPREAD)))
+
+
+def require_unique(df: DataFrame, key: str, what: str) -> DataFrame:
+    """``df``, but the job fails when a non-NULL ``key`` has two rows."""
     guard = F.when(
-        F.col(key).isNotNull() & (F.col("_kb_dupes") > 1),
+        F.col(key).isNotNull() & (F.col(_ROWS) > 1),
         F.raise_error(F.concat(F.lit(f"{what}: duplicate key {key}="), F.col(key).cast("string"))),
     )
-    return counted.where(guard.isNull()).drop("_kb_dupes")
+    return _counted(df, key).where(guard.isNull())
+
+
+def hold_conflicts(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with one marked row in place of the rows of each non-NULL ``key`` that has several."""
+    nth = F.row_number().over(Window.partitionBy(key, _SPREAD).orderBy(key))
+    marked = _counted(df, key).withColumns({_HELD: F.col(key).isNotNull() & (F.col(_ROWS) > 1), "_kb_nth": nth})
+    return marked.where(~F.col(_HELD) | (F.col("_kb_nth") == 1))
 
 
 def _full_join(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    t = target.withColumn(_T_HERE, F.lit(True)).alias(_T)
+    t = _spread(target, key).withColumn(_T_HERE, F.lit(True)).alias(_T)
     s = source.withColumn(_S_HERE, F.lit(True)).alias(_S)
-    return t.join(s, F.col(f"{_T}.{key}") == F.col(f"{_S}.{key}"), "full_outer")
+    on = (F.col(f"{_T}.{key}") == F.col(f"{_S}.{key}")) & (F.col(f"{_T}.{_SPREAD}") == F.col(f"{_S}.{_SPREAD}"))
+    return t.join(s, on, "full_outer")
 
 
 def _t(c: str) -> Column:
@@ -132,6 +149,7 @@ def scd1_merge(
     sentinels: Mapping[str, object] | None = None,
     revive: bool = False,
     delete: str | None = "null_aware",
+    hold: bool = False,
     deleted: str = "is_deleted",
     load_ts: str = "_dw_load_ts",
     update_ts: str = "_dw_update_ts",
@@ -147,13 +165,15 @@ def scd1_merge(
       delete, and an empty source deletes every live row.
       ``delete='plain'`` flags live rows with a non-NULL key that equals no
       non-NULL source key.  ``delete=None`` flags nothing.
+    * A source key with differing rows fails the load.  With ``hold`` its
+      target row stays as it is, live or deleted, and none is inserted.
     """
     attrs = [c for c in source.columns if c != key]
     dim_cols = target.columns
     if delete not in ("null_aware", "plain", None):
         raise ValueError(f"unknown delete rule {delete!r}")
 
-    src = require_unique(source, key, "type-1 merge source")
+    src = hold_conflicts(source, key) if hold else require_unique(source, key, "type-1 merge source")
     deletes_non_null, deletes_null = False, False
     if delete == "plain":
         deletes_non_null = True
@@ -167,6 +187,10 @@ def scd1_merge(
     j = _full_join(target, src, key)
     t_here, s_here = F.col(_T_HERE).isNotNull(), F.col(_S_HERE).isNotNull()
     matched = t_here & s_here
+    if hold:
+        held = F.coalesce(F.col(_HELD), F.lit(False))
+        j = j.where(t_here | ~held)
+        matched = matched & ~held
     was_deleted = F.coalesce(_t(deleted), F.lit(False))
     chg = matched & changed(_T, _S, compare, null_safe, sentinels)
     overwrite = chg | (matched & was_deleted) if revive else chg

@@ -33,9 +33,13 @@ def apply_increment(
     increment: Mapping[str, DataFrame],
     batch: str,
     as_of: dt.datetime,
-    options: W.RefreshOptions = W.RefreshOptions(),
+    options: W.RefreshOptions = W.RefreshOptions(withdraw_held=True),
 ) -> DataFrame:
-    """Append new raw rows, restage everything and refresh the warehouse; returns the load summary."""
+    """Append new raw rows, restage everything and refresh the warehouse; returns the load summary.
+
+    Lines that the new rows put in conflict leave the fact, so that it equals
+    one load of all rows.
+    """
     land_raw(wh, increment, batch)
     raw = raw_tables(wh, ("menu", "order_header", "order_detail", "customer_loyalty", "country", "locations"))
     return W.refresh_warehouse(wh, raw, as_of, options)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import tables as T
-from kerbside.plans import checks, governance, reports, staging
+from kerbside.plans import checks, erasure, governance, insights, order_feed, reports, staging
 from kerbside.plans import warehouse as W
 from kerbside.sources.catalog import Warehouse
 from kerbside.sources.files import read_raw_tables
 
 DAY1 = dt.datetime(2023, 4, 1)
 DAY2 = dt.datetime(2023, 4, 2)
+DAY3 = dt.datetime(2023, 4, 3)
 
 BASE_TABLES = ("menu", "order_header", "order_detail", "customer_loyalty", "country", "locations")
 
@@ -139,7 +140,9 @@ def monthly_menu_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and margin per month of 2022 from the monthly report, in date order."""
-    return reports.monthly_trend(reports.monthly_menu_sales_of(day_one(spark, source_dir)), 2022)
+    return reports.monthly_trend(
+        reports.monthly_menu_sales_of(day_one(spark, source_dir), reports.months_of(2022)), 2022
+    )
 
 
 def top_items_by_margin(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,7 +152,9 @@ def top_items_by_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_city_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty city, country and category groups with the most revenue in 2022."""
-    return reports.top_city_categories(reports.monthly_menu_sales_of(day_one(spark, source_dir)), 2022, 20)
+    return reports.top_city_categories(
+        reports.monthly_menu_sales_of(day_one(spark, source_dir), reports.months_of(2022)), 2022, 20
+    )
 
 
 def month_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,10 +196,9 @@ def _customer_history(
         wh.write("staging", T.STG_CUSTOMER_LOYALTY, staging.stage_customer_loyalty(frames[snap], day))
         stg = wh.read("staging", "stg_customer_loyalty")
         if i == 0:
-            nxt = W.customer_first_load(stg, day)
+            wh.write("warehouse", T.DIM_CUSTOMER, W.customer_first_load(stg, day))
         else:
-            nxt = W.customer_merge(wh.read("warehouse", "dim_customer"), stg, day, revive=revive, delete=delete)
-        wh.write("warehouse", T.DIM_CUSTOMER, nxt)
+            W.merge_members(wh, day, revive=revive, delete=delete)
     return wh
 
 
@@ -474,3 +478,95 @@ def publish_with_comments(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines and revenue per order month after day one; NULL month for undated lines."""
     return W.monthly_fact_totals(day_one(spark, source_dir))
+
+
+# ------------------------------------------------------------ daily order feed
+
+
+def _day_one_for_feeds(spark: SparkSession, source_dir: str) -> Warehouse:
+    wh = Warehouse.create(spark)
+    order_feed.first_load(wh, raw(spark, source_dir), "2023-04-01", DAY1)
+    return wh
+
+
+def _feed_day_two(wh: Warehouse, source_dir: str) -> Warehouse:
+    """Load the next day's feed in a session of its own, which knows only the stored tables."""
+    later = Warehouse(wh.spark.newSession(), wh.root, prefix=wh.prefix)
+    feed = read_raw_tables(later.spark, source_dir, ("order_header_next", "order_detail_next"))
+    order_feed.load_feed(later, feed["order_header_next"], feed["order_detail_next"], "2023-04-02", DAY2)
+    return later
+
+
+def daily_order_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact lines that the next day's order feed inserted, updated or removed."""
+    wh = _feed_day_two(_day_one_for_feeds(spark, source_dir), source_dir)
+    return wh.read("warehouse", "fact_line_changes").select(
+        "order_detail_id", "change", "order_id", W.order_date().alias("order_date"), "quantity", "line_price",
+        "cogs_amount", "order_total", "_dw_load_ts", "_dw_update_ts",
+    )
+
+
+def daily_menu_sales_partition_rewrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored monthly report after a day's feed refreshed only the months it changed."""
+    wh = _day_one_for_feeds(spark, source_dir)
+    reports.store_monthly_report(wh, DAY1)
+    later = _feed_day_two(wh, source_dir)
+    reports.store_monthly_report(later, DAY2, order_feed.changed_months(later))
+    return later.read("analytics", "monthly_menu_sales")
+
+
+# -------------------------------------------------------------------- members
+
+
+def _merge_resent_members(wh: Warehouse, source_dir: str) -> None:
+    resent = read_raw_tables(wh.spark, source_dir, ("customer_loyalty_resent",))["customer_loyalty_resent"]
+    wh.write("raw", T.RAW_CUSTOMER_LOYALTY, resent)
+    wh.write("staging", T.STG_CUSTOMER_LOYALTY, staging.stage_customer_loyalty(wh.read("raw", "customer_loyalty"), DAY2))
+    W.merge_members(wh, DAY2, delete="plain")
+
+
+def customer_dimension_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members held back from the dimension because the snapshot has differing rows for them."""
+    wh = _customer_history(spark, source_dir, ("customer_loyalty",))
+    _merge_resent_members(wh, source_dir)
+    known = wh.read("warehouse", "dim_customer").select("customer_id", F.lit(True).alias("in_dimension")).distinct()
+    held = wh.read("warehouse", "member_quarantine").select(
+        "customer_id", "reason", "differing_columns", "row_count", "distinct_rows"
+    )
+    return held.distinct().join(known, "customer_id", "left").fillna(False, "in_dimension")
+
+
+def deleted_member_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after the personal data of departed members was erased."""
+    wh = day_one(spark, source_dir)
+    wh.write("raw", T.RAW_CUSTOMER_LOYALTY, raw(spark, source_dir)["customer_loyalty"])
+    _merge_resent_members(wh, source_dir)
+    erasure.erase_departed_members(wh, DAY3)
+    return wh.read("warehouse", "dim_customer").select(
+        "customer_id", "first_name", "last_name", "city", "country", "birthday_date", "e_mail", "phone_number",
+        "is_deleted", "_dw_load_ts", "_dw_update_ts",
+    )
+
+
+# ------------------------------------------------------------------- insights
+
+
+def franchise_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and margin per franchise and month."""
+    wh = day_one(spark, source_dir)
+    owners = read_raw_tables(spark, source_dir, ("truck", "franchise"))
+    return insights.franchise_monthly_sales(
+        wh.read("warehouse", "fact_order_line"), wh.read("warehouse", "dim_date"), owners["truck"], owners["franchise"]
+    )
+
+
+def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of menu items in one order, with how much more often than chance they meet."""
+    wh = day_one(spark, source_dir)
+    return insights.items_bought_together(wh.read("warehouse", "fact_order_line"), wh.read("warehouse", "dim_menu"))
+
+
+def member_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members by month of first purchase, and how many of them buy in each later month."""
+    wh = day_one(spark, source_dir)
+    return insights.member_retention(wh.read("warehouse", "fact_order_line"), wh.read("warehouse", "dim_date"))

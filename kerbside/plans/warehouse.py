@@ -68,14 +68,17 @@ QUARANTINE_REASONS = ("no_header", "conflicting_line", "conflicting_header")
 UNDATED = "undated"
 
 
+def order_date() -> Column:
+    """The date that a fact row's date key stands for."""
+    return F.date_add(F.lit(CALENDAR_START), (F.col("dim_date_sk") - 1).cast("int"))
+
+
 def fact_partition() -> PartitionColumn:
     """The fact's storage partition: the order month (yyyy-MM) of its date key, or 'undated'.
 
     Loads that touch a few orders (stream batches) rewrite only their months.
     """
-    month = F.date_format(
-        F.date_add(F.lit(CALENDAR_START), (F.col("dim_date_sk") - 1).cast("int")), "yyyy-MM"
-    )
+    month = F.date_format(order_date(), "yyyy-MM")
     return PartitionColumn("_order_month", "Order month of the line, yyyy-MM, or undated", F.coalesce(month, F.lit(UNDATED)))
 
 
@@ -198,9 +201,49 @@ def customer_merge(
         sentinels=CUSTOMER_SENTINELS,
         revive=revive,
         delete=delete,
+        hold=True,
+    )
+
+
+def held_members(stg_customer: DataFrame) -> DataFrame:
+    """The staged rows of members whose rows differ, each distinct row once, with what differs.
+
+    NULL equals NULL; rows without an id are never held back.
+    """
+    rows = (
+        stg_customer.where(F.col("customer_id").isNotNull())
+        .groupBy(*CUSTOMER_COLS)
+        .agg(F.count(F.lit(1)).alias("_kb_reps"))
+    )
+
+    def differs(c: str) -> Column:
+        some_null = (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
+        return F.when(some_null | (F.min(c) != F.max(c)), F.lit(c))
+
+    held = (
+        rows.groupBy("customer_id")
+        .agg(
+            F.concat_ws(",", *[differs(c) for c in CUSTOMER_COLS if c != "customer_id"]).alias("differing_columns"),
+            F.sum("_kb_reps").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+        )
+        .where(F.col("distinct_rows") > 1)
+    )
+    return T.MEMBER_QUARANTINE.conform(
+        rows.join(held, "customer_id").withColumn("reason", F.lit("conflicting_member"))
     )
 
 
+def merge_members(
+    wh: Warehouse, as_of: dt.datetime, null_safe: bool = False, revive: bool = False, delete: str | None = "null_aware"
+) -> None:
+    """Merge the staged members into the customer dimension; members with differing rows go to the quarantine."""
+    staged = wh.read("staging", "stg_customer_loyalty")
+    wh.write("warehouse", T.MEMBER_QUARANTINE, held_members(staged))
+    merged = customer_merge(wh.read("warehouse", "dim_customer"), staged, as_of, null_safe, revive, delete)
+    wh.write("warehouse", T.DIM_CUSTOMER, merged)
+
+
 # ------------------------------------------------------------------------ fact
 
 
@@ -439,6 +482,7 @@ def load_fact(
     first: bool = False,
     freeze_cogs: bool = False,
     only_changed: bool = False,
+    withdraw_held: bool = False,
 ) -> list[tuple[str, int]]:
     """Build fact rows from staging and write them (first load) or merge them into the fact."""
     dims = Dimensions.of(wh)
@@ -447,12 +491,16 @@ def load_fact(
     )
     classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_changed)
+        return _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_changed, withdraw_held)
     finally:
         classified.unpersist()
 
 
-def _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_changed) -> list[tuple[str, int]]:
+def _write_fact(
+    wh, source, quarantine, dims, as_of, first, freeze_cogs, only_changed, withdraw_held
+) -> list[tuple[str, int]]:
+    if only_changed and withdraw_held:
+        raise ValueError("only_changed rewrites changed months alone, so held lines cannot be withdrawn with it")
     q_rows = wh.write("warehouse", T.LINE_QUARANTINE, quarantine)
     if first or not wh.exists("warehouse", "fact_order_line"):
         f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, source, partition=fact_partition())
@@ -470,6 +518,9 @@ def _write_fact(wh, source, quarantine, dims, as_of, first, freeze_cogs, only_ch
     if only_changed:
         replace_changed_months(wh, fact, nxt, as_of)
         return [("fact_order_line", wh.read("warehouse", "fact_order_line").count()), ("line_quarantine", q_rows)]
+    if withdraw_held:
+        held = wh.read("warehouse", "line_quarantine").select("order_detail_id")
+        nxt = nxt.join(held, "order_detail_id", "left_anti").select(*T.FACT_ORDER_LINE.names)
     f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, nxt, partition=fact_partition())
     return [("fact_order_line", f_rows), ("line_quarantine", q_rows)]
 
@@ -500,7 +551,11 @@ def replace_changed_months(wh: Warehouse, before: DataFrame, after: DataFrame, a
 
 @dataclass(frozen=True)
 class RefreshOptions:
-    """How a daily refresh merges; the defaults are plain comparisons, NOT IN deletes and full rewrites."""
+    """How a daily refresh merges; the defaults are plain comparisons, NOT IN deletes and full rewrites.
+
+    A merge never deletes fact lines, unless ``withdraw_held`` removes those
+    that later rows put in conflict, as one load of all rows would have.
+    """
 
     menu_null_safe: bool = False
     customer_null_safe: bool = False
@@ -508,6 +563,7 @@ class RefreshOptions:
     customer_delete: str | None = "null_aware"
     freeze_cogs: bool = False
     only_changed: bool = False
+    withdraw_held: bool = False
 
 
 def refresh_warehouse(
@@ -524,16 +580,14 @@ def refresh_warehouse(
     refresh_staging(wh, raw, as_of)
     menu = menu_merge(wh.read("warehouse", "dim_menu"), wh.read("staging", "stg_menu"), as_of, options.menu_null_safe)
     wh.write("warehouse", T.DIM_MENU, menu)
-    customer = customer_merge(
-        wh.read("warehouse", "dim_customer"),
-        wh.read("staging", "stg_customer_loyalty"),
+    merge_members(wh, as_of, options.customer_null_safe, options.customer_revive, options.customer_delete)
+    load_fact(
+        wh,
         as_of,
-        null_safe=options.customer_null_safe,
-        revive=options.customer_revive,
-        delete=options.customer_delete,
+        freeze_cogs=options.freeze_cogs,
+        only_changed=options.only_changed,
+        withdraw_held=options.withdraw_held,
     )
-    wh.write("warehouse", T.DIM_CUSTOMER, customer)
-    load_fact(wh, as_of, freeze_cogs=options.freeze_cogs, only_changed=options.only_changed)
     return load_summary(wh, ("dim_menu", "dim_customer", "fact_order_line"), as_of)
 
 
@@ -655,45 +709,3 @@ def monthly_fact_totals(wh: Warehouse) -> DataFrame:
         .groupBy("month_start_date")
         .agg(F.count(F.lit(1)).alias("fact_lines"), F.sum("line_price").cast("decimal(38,2)").alias("revenue"))
     )
-
-
-def refresh_fact_for_orders(wh: Warehouse, order_ids: DataFrame, as_of: dt.datetime) -> None:
-    """Rebuild the fact rows and quarantine entries of the given orders from staging.
-
-    For an incremental load: only the staged rows of affected orders are
-    read, their fact rows are rebuilt by the fact-load rules and upserted
-    (keeping first-load stamps), and rows of those orders that no longer
-    qualify (a conflicting header or line arrived) leave the fact.  Only the
-    order months holding old or new rows of those orders are rewritten;
-    other months are neither read nor written.
-    """
-    dims = Dimensions.of(wh)
-    ids = order_ids.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    lines = wh.read("staging", "stg_order_detail").join(ids, "order_id", "left_semi")
-    headers = wh.read("staging", "stg_order_header").join(ids, "order_id", "left_semi")
-    source, quarantine, _ = build_fact_source(lines, headers, dims, as_of)
-    part = fact_partition()
-    if not wh.exists("warehouse", "fact_order_line"):
-        wh.write("warehouse", T.LINE_QUARANTINE, quarantine)
-        wh.write("warehouse", T.FACT_ORDER_LINE, source, partition=part)
-        return
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fact = wh.read("warehouse", "fact_order_line", with_partitions=True)
-        old = fact.join(ids, "order_id", "left_semi")
-        months = (
-            old.select(part.name)
-            .unionByName(source.select(part.value.alias(part.name)))
-            .distinct()
-            .collect()
-        )
-        touched = sorted(r[0] for r in months)
-        in_touched = fact.where(F.col(part.name).isin(touched)).drop(part.name)
-        kept = in_touched.join(ids, "order_id", "left_anti")
-        merged = upsert(old.drop(part.name), source, "order_detail_id", as_of, keep=("order_id",))
-        rebuilt = merged.join(source.select("order_detail_id"), "order_detail_id", "left_semi")
-        wh.replace_partitions("warehouse", T.FACT_ORDER_LINE, kept.unionByName(rebuilt), part, touched)
-        held = wh.read("warehouse", "line_quarantine").join(ids, "order_id", "left_anti").unionByName(quarantine)
-        wh.write("warehouse", T.LINE_QUARANTINE, held)
-    finally:
-        source.unpersist()

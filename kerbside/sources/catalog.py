@@ -87,6 +87,8 @@ class Warehouse:
         self.table_tags = dict(table_tags or {})
         self._rows: dict[tuple[str, str], int] = {}
         self._paths: dict[tuple[str, str], str] = {}
+        # Every version folder written through this object, for drop_old_versions.
+        self._versions: dict[tuple[str, str], list[str]] = {}
         self._specs: dict[tuple[str, str], TableSpec] = {}
         for layer in LAYERS:
             spark.sql(
@@ -163,6 +165,7 @@ class Warehouse:
         rows = int(seen.get["rows"])
         self._rows[(layer, spec.name)] = rows
         self._paths[(layer, spec.name)] = path
+        self._versions.setdefault((layer, spec.name), []).append(path)
         self._specs[(layer, spec.name)] = spec
         return rows
 
@@ -201,8 +204,22 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {ident} DROP {spec_sql}")
         self.spark.sql(f"REFRESH TABLE {ident}")
         self._rows.pop((layer, spec.name), None)
+        self._paths.pop((layer, spec.name), None)
         return int(seen.get["rows"])
 
+    def drop_old_versions(self, layer: str, table: str) -> None:
+        """Delete the superseded versions of an unpartitioned table that this object wrote.
+
+        DataFrames that still read an older version fail afterwards.
+        """
+        current = self._paths.get((layer, table))
+        hadoop = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._versions.get((layer, table), []):
+            if path != current:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(hadoop).delete(folder, True)
+        self._versions[(layer, table)] = [current] if current else []
+
     def append(self, layer: str, spec: TableSpec, df: DataFrame, batch: str) -> int | None:
         """Append ``df`` as load batch ``batch`` of a batch-partitioned table.
 
@@ -224,7 +241,8 @@ class Warehouse:
         )
         self.spark.sql(f"REFRESH TABLE {ident}")
         rows = int(seen.get["rows"])
-        self._rows[(layer, spec.name)] = (self._rows.get((layer, spec.name)) or 0) + rows
+        if (layer, spec.name) in self._rows:
+            self._rows[(layer, spec.name)] += rows
         return rows
 
     def create_batched(self, layer: str, spec: TableSpec) -> str:
@@ -241,13 +259,16 @@ class Warehouse:
                 f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) COMMENT {_quote(spec.comment)} "
                 f"TBLPROPERTIES ({self._properties(spec)}) LOCATION {_quote(table_root)}"
             )
+            self._rows[(layer, spec.name)] = 0
         return table_root
 
     def has_batch(self, layer: str, table: str, batch: str) -> bool:
-        if not self.exists(layer, table):
-            return False
+        return self.exists(layer, table) and batch in self.batches(layer, table)
+
+    def batches(self, layer: str, table: str) -> list[str]:
+        """The load batches of a batch-partitioned table, in order."""
         parts = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
-        return f"{BATCH_COLUMN}={batch}" in {r[0] for r in parts}
+        return sorted(r[0].removeprefix(f"{BATCH_COLUMN}=") for r in parts)
 
     def snapshot(self, layer: str, table: str) -> DataFrame:
         """The table's current version, pinned: later loads of the table do not change it."""

@@ -434,6 +434,31 @@ LINE_QUARANTINE = TableSpec(
     SALES,
 )
 
+FACT_LINE_CHANGES = TableSpec(
+    "fact_line_changes",
+    columns(
+        ("change", "string", "inserted, updated or removed"),
+        ("order_month", "string", "Order month after the load, yyyy-MM or undated; NULL when removed"),
+        ("previous_month", "string", "Order month before the load, yyyy-MM or undated; NULL when inserted"),
+    )
+    + FACT_ORDER_LINE.columns,
+    "Order lines that the last order feed changed, as they are now, or were when removed",
+    SALES,
+)
+
+MEMBER_QUARANTINE = TableSpec(
+    "member_quarantine",
+    columns(
+        *CUSTOMER_STAGED,
+        ("reason", "string", "Why the row was held back: conflicting_member"),
+        ("differing_columns", "string", "Columns in which the member's rows differ, joined by commas"),
+        ("row_count", "bigint", "The member's staged rows, repeats included"),
+        ("distinct_rows", "bigint", "The member's differing staged rows"),
+    ),
+    "Staged rows of members held back from the customer dimension, with the reason",
+    CUSTOMER,
+)
+
 WAREHOUSE_TABLES: dict[str, TableSpec] = {
     s.name: s for s in (DIM_DATE, DIM_LOCATION, DIM_MENU, DIM_CUSTOMER, FACT_ORDER_LINE, LINE_QUARANTINE)
 }
@@ -462,3 +487,10 @@ RPT_MONTHLY_MENU_SALES = TableSpec(
     "Monthly quantity, revenue, cost and margin by menu item, brand, city and country",
     SALES,
 )
+
+STORED_MONTHLY_SALES = TableSpec(
+    "monthly_menu_sales",
+    RPT_MONTHLY_MENU_SALES.columns + columns(("report_ts", "timestamp_ntz", "Time the month was last computed")),
+    "The monthly menu sales report as stored, one partition per month",
+    SALES,
+)
