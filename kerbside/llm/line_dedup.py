@@ -1,12 +1,12 @@
 """Removal of repeated lines by an exact set-similarity join.
 
-A line is the set of its five-word shingles.  Shingles are put in one global
-order, rare ones first.  Two lines that share enough of their shingles must then
-share one within a short prefix of each, so only prefixes are joined.  Lengths
-and the places of the shared shingle rule out most pairs that meet; the rest
-are confirmed on their full sets.  One earlier match is enough to cut a line, so
-each line is compared with its nearest candidate first and with the others only
-if that fails.
+A line is the set of its five-word shingles; a shorter line is one shingle of all
+its words.  Shingles are put in one global order, rare ones first.  Two lines that
+share enough of their shingles must then share one within a short prefix of each,
+so only prefixes are joined.  Lengths and the places of the shared shingle rule
+out most pairs that meet; the rest are confirmed on their full sets.  One earlier
+match is enough to cut a line, so each line is compared with its nearest candidate
+first and with the others only if that fails.
 """
 
 from __future__ import annotations
@@ -30,13 +30,21 @@ _PLACED = np.dtype([*_POSTING.descr, ("bits", "u8", 4), ("doc", "i8"), ("documen
 
 
 def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All shingles of all lines, the line each belongs to, and the number of lines of each text."""
+    """All shingles of all lines, the line each belongs to, and the number of lines of each text.
+
+    A line with fewer words than a shingle is one shingle; a blank line has none.
+    """
     lines = [(t or "").split("\n") for t in texts]
     words, bounds = hash_words([line for some in lines for line in some], fold_case=True)
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    whole = owner[: -SHINGLE_WORDS + 1] == owner[SHINGLE_WORDS - 1 :]
-    found = windows(words, SHINGLE_WORDS)
-    return found[whole[: len(found)]], owner[: len(found)][whole[: len(found)]], np.array([len(some) for some in lines])
+    count = np.diff(bounds)
+    owner = np.repeat(np.arange(len(count)), count)
+    shingles, starts, found = np.zeros(len(words), np.uint64), np.zeros(len(words), bool), windows(words, SHINGLE_WORDS)
+    shingles[: len(found)], starts[: len(found)] = found, owner[: len(found)] == owner[SHINGLE_WORDS - 1 :]
+    for width in range(1, SHINGLE_WORDS):
+        first = bounds[:-1][count == width]
+        shingles[first] = windows(words[(first[:, None] + np.arange(width)).ravel()], width)[::width]
+        starts[first] = True
+    return shingles[starts], owner[starts], np.array([len(some) for some in lines])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +107,8 @@ def _index(rarity, percent: int, slots: int):
             first[np.unique(prints, return_index=True)[1]] = True
             place = np.arange(len(shingles)) - bounds[owner]
             prefix = size - (percent * size + 99) // 100 + 1
-            use = first[owner] & (place < prefix[owner])
+            others = 100 * size >= percent * (size + 1)  # shorter lines match only equal ones, which have the same print
+            use = (first & others)[owner] & (place < prefix[owner])
             rows = np.zeros(np.count_nonzero(use), _POSTING)
             rows["token"], rows["line"], rows["size"], rows["place"] = shingles[use], prints[owner[use]], size[owner[use]], place[use]
             yield pa.record_batch([
@@ -251,12 +260,12 @@ def _later_matches(lines: DataFrame, percent: int, slots: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, text: str = "text", removed: str | None = None) -> DataFrame:
     """Cut every line from ``text`` that repeats an earlier line of the corpus.
 
-    Lines match when their sets of five-word shingles share at least
-    ``percent`` of their union; A-Z equal a-z.  Lines of fewer than five words
-    are never cut.  Documents are ordered by ``doc_id`` (nulls first); rows with
-    equal id and text count as one document and keep the same lines.  All rows
-    and columns stay, null texts stay null.  ``removed`` names a column to add
-    with the number of lines cut.
+    Lines match when their sets of five-word shingles share at least ``percent``
+    of their union; A-Z equal a-z.  A line of one to four words is one shingle of
+    all its words; blank lines are never cut.  Documents are ordered by ``doc_id``
+    (nulls first); rows with equal id and text count as one document and keep the
+    same lines.  All rows and columns stay, null texts stay null.  ``removed``
+    names a column to add with the number of lines cut.
     """
     spark = docs.sparkSession
     document = F.xxhash64("doc_id", F.col(text))
