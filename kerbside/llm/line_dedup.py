@@ -25,6 +25,7 @@ from kerbside.llm.storage import save
 from kerbside.llm.words import hash_words, mix, windows
 
 COUNTERS = 1 << 18
+RUN_LINES = 1 << 20  # lines whose shingles are sorted at a time
 _POSTING = np.dtype([("token", "u8"), ("line", "i8"), ("size", "u4"), ("place", "u4")])
 _PLACED = np.dtype([*_POSTING.descr, ("bits", "u8", 4), ("doc", "i8"), ("document", "i8"), ("at", "i4"), ("open", "?")])
 
@@ -76,10 +77,28 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     return (8 * np.log2(counts.ravel() + 1)).astype(np.uint64)
 
 
-def _line_sets(shingles: np.ndarray, owner: np.ndarray, rarity: np.ndarray | None, lines: int) -> tuple[np.ndarray, ...]:
+def _order(shingles: np.ndarray, owner: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The order by line, rank and shingle; ``owner`` must be ascending.
+
+    Line, rank and the upper half of the shingle fit into one number, which sorts
+    much faster than three keys; so many lines at a time can be told apart.
+    """
+    out = [np.zeros(0, np.int64)]
+    cuts = np.searchsorted(owner, np.arange(0, (owner[-1] if len(owner) else 0) + RUN_LINES + 1, RUN_LINES))
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        line = (owner[a:b] % RUN_LINES).astype(np.uint64)
+        key = line << np.uint64(44) | rank[a:b] << np.uint64(36) | shingles[a:b] >> np.uint64(28)
+        order = np.argsort(key)
+        sorted_key, sorted_shingles = key[order], shingles[a:b][order]
+        if ((sorted_key[1:] == sorted_key[:-1]) & (sorted_shingles[1:] != sorted_shingles[:-1])).any():
+            order = np.lexsort((shingles[a:b], key))
+        out.append(a + order)
+    return np.concatenate(out)
+
+
+def _line_sets(shingles: np.ndarray, owner: np.ndarray, rarity: np.ndarray, lines: int) -> tuple[np.ndarray, ...]:
     """Distinct shingles line by line, rare ones first, with their line, the bounds of lines and a print of each set."""
-    rank = rarity[(shingles % np.uint64(COUNTERS)).astype(np.int64)] if rarity is not None else np.uint64(0)
-    order = np.argsort(owner.astype(np.uint64) << np.uint64(44) | rank << np.uint64(36) | shingles >> np.uint64(28))
+    order = _order(shingles, owner, rarity[(shingles % np.uint64(COUNTERS)).astype(np.int64)])
     shingles, owner = shingles[order], owner[order]
     new = np.ones(len(order), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
