@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.llm import line_dedup, near_duplicates, packing, quality_rules, secret_scan
 from kerbside.llm.storage import save
@@ -27,10 +28,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"), percent=80)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicate rows keep the one with the smallest id.
+
+    Ids may repeat or be null, so rows are grouped by a number of their own.
+    """
+    rows = save(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    members = save(
+        groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"), "group-members"
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    kept = members.groupBy("component_id").agg(first.alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    dropped = members.join(kept, "component_id").where("_row != kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
