@@ -30,6 +30,7 @@ POSITIONS = BANDS * BAND_SIZE
 STEP = 25  # signature positions compared at a time
 BLOCK = 2_000  # members of a bucket compared in one task
 FILTER_BITS = 1 << 25
+ALIKE = ["print", "n_shingles"]  # equal for equal shingle sets
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,12 +61,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
 
 
+def _print(shingles: np.ndarray) -> bytes | None:
+    """The same bytes for equal sets only; nothing for an empty set."""
+    return int(shingles.sum()).to_bytes(8, "little") + int(mix(shingles).sum()).to_bytes(8, "little") if len(shingles) else None
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, texts in _texts(batches):
         rows = []
         for i, s in zip(ids, shingle_sets(texts), strict=True):
-            prints = (int(s.sum()).to_bytes(8, "little") + int(mix(s).sum()).to_bytes(8, "little")) if len(s) else None
-            rows.append((i, len(s), prints, signature(s).tobytes() if len(s) else None))
+            rows.append((i, len(s), _print(s), signature(s).tobytes() if len(s) else None))
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
                               ["doc_id", "n_shingles", "print", "signature"])
 
@@ -133,18 +138,26 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(hashes % FILTER_BITS) >> 6] >> (hashes % 64) & 1).astype(bool)
 
 
-def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` (64-bit hashes as bytes) of the documents named in ``ids.id``."""
-    bits = docs.sparkSession.sparkContext.broadcast(membership(ids, F.xxhash64("id")))
+def _shingles_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` (64-bit hashes as bytes) of ``classes(id, first, print, n_shingles)``.
+
+    Only documents named in ``first`` are read again; as ids may repeat, the print tells whose set it is.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(membership(classes, F.xxhash64("first")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             some = batch.filter(pa.array(may_hold(bits.value, batch.column(2).to_numpy())))
-            for i, texts in _texts(iter([some])):
-                yield pa.record_batch([pa.array(i, pa.int64()), pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], ["id", "shingles"])
+            for _, texts in _texts(iter([some])):
+                found = list(shingle_sets(texts))
+                yield pa.record_batch([
+                    pa.array([_print(s) for s in found], pa.binary()), pa.array([len(s) for s in found], pa.int64()),
+                    pa.array([s.tobytes() for s in found], pa.binary()),
+                ], [*ALIKE, "shingles"])
 
     hashed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("h"))
-    return hashed.mapInArrow(sets, "id long, shingles binary").join(ids, "id", "left_semi")
+    found = hashed.mapInArrow(sets, "print binary, n_shingles long, shingles binary").dropDuplicates(ALIKE)
+    return found.join(classes.select("id", *ALIKE), ALIKE).select("id", "shingles")
 
 
 def _check(pairs: DataFrame, sketches: DataFrame, fewest: list[int]) -> DataFrame:
@@ -231,15 +244,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5
     fewest = fewest_matches(percent / 100, miss)
     rows = save(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, print binary, signature binary"), "sketches")
     known = rows.where("doc_id is not null and n_shingles > 0")
-    classes = known.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    members = save(
-        known.join(classes, ["print", "n_shingles"]).select("doc_id", "n_shingles", "id", "print"), "classes"
-    )
-    firsts = members.where("doc_id = id").select("id", "print").distinct()
-    sketches = save(
-        known.join(firsts, (known.doc_id == firsts.id) & (known["print"] == firsts["print"]))
-        .select("id", "signature").dropDuplicates(["id"]), "signatures"
+    classes = save(
+        known.groupBy(ALIKE).agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature"))
+        .withColumn("id", F.monotonically_increasing_id()), "classes"
     )
+    sketches = classes.select("id", "signature")
 
     bands = save(sketches.mapInArrow(_band_keys, "key long, id long"), "bands")
     full = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -251,8 +260,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"), "key", "centre", "id"
     )
     pairs = save(_check(stars.select("a", "b").distinct(), sketches, fewest), "pairs")
-    involved = met.select("id").distinct()
-    sets = save(_shingles_of(docs, involved).dropDuplicates(["id"]), "shingles")
+    involved = save(classes.select("id", "first", *ALIKE).join(met.select("id").distinct(), "id"), "met-classes")
+    sets = save(_shingles_of(docs, involved), "shingles")
     links = save(confirm_pairs(pairs, sets, percent), "links")
     parts = connected_components(links)
 
@@ -264,10 +273,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5
     more = save(_rest(mixed, fewest, percent), "links")
     groups = connected_components(links.union(more)) if not more.isEmpty() else parts
 
-    reached = members.join(groups, members.id == groups.node, "left").select(
-        "doc_id", "print", F.coalesce("component", "id").alias("component_id")
-    ).distinct()
-    linked = known.select("doc_id", "n_shingles", "print").join(reached, ["doc_id", "print"])
+    names = classes.select(F.col("id").alias("node"), "first")
+    smallest = groups.join(names, "node").groupBy("component").agg(F.min("first").alias("smallest"))
+    reached = groups.join(smallest, "component").select(F.col("node").alias("id"), "smallest")
+    named = classes.join(reached, "id", "left").select(*ALIKE, F.coalesce("smallest", "first").alias("component_id"))
+    linked = known.join(named, ALIKE)
     alone = rows.where("doc_id is null or n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.select("doc_id", "n_shingles", "component_id").union(alone)
 
