@@ -446,6 +446,32 @@ FACT_LINE_CHANGES = TableSpec(
     SALES,
 )
 
+LIVE_ORDER_SALES = TableSpec(
+    "live_order_sales",
+    columns(
+        ("order_id", "bigint", "Order identifier"),
+        ("truck_id", "bigint", "Truck that took the order"),
+        ("hour_start", "timestamp_ntz", "Order time, cut to the full hour"),
+        ("quantity", "bigint", "Units sold"),
+        ("revenue", "decimal(38,2)", "Sum of the order's line prices"),
+    ),
+    "What each order adds to the live sales board",
+    SALES,
+)
+
+LIVE_TRUCK_SALES = TableSpec(
+    "live_truck_sales",
+    columns(
+        ("truck_id", "bigint", "Truck"),
+        ("hour_start", "timestamp_ntz", "First moment of the hour"),
+        ("orders", "bigint", "Orders placed"),
+        ("quantity", "bigint", "Units sold"),
+        ("revenue", "decimal(38,2)", "Sum of line prices"),
+    ),
+    "Live sales per truck and hour, current after every batch of the order streams",
+    SALES,
+)
+
 MEMBER_QUARANTINE = TableSpec(
     "member_quarantine",
     columns(
