@@ -46,19 +46,24 @@ class WordEncoder(PairMerger):
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words and remember them."""
         raw = b"\n".join(words).decode("utf-8", "surrogatepass")
-        text = unicodedata.normalize("NFC", raw)
-        text = text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
+        text = self._lower(raw)
         split = [[w] if w.isalpha() else self._pieces(w) for w in text.split("\n")]
         if "<|" in raw:
             for i, word in enumerate(raw.split("\n")):
                 if len(parts := self.split_special.split(word)) > 1:
-                    lower = (unicodedata.normalize("NFC", p).lower() for p in parts[::2])
+                    lower = map(self._lower, parts[::2])
                     split[i] = [q for p, s in zip(lower, [*parts[1::2], None], strict=True) for q in (*self._pieces(p), s) if q]
         flat = list(set(chain.from_iterable(split)) - self.special.keys())
         ids = dict(zip(flat, self.merge([p.encode("utf-8", "surrogatepass") for p in flat]), strict=True))
         ids.update((t, np.array([i], "<u4").tobytes()) for t, i in self.special.items())
         self.cache.update((w, ids[p[0]] if len(p) == 1 else b"".join([ids[q] for q in p])) for w, p in zip(words, split, strict=True))
 
+    @staticmethod
+    def _lower(text: str) -> str:
+        """Lower case character by character, so that a closing capital sigma is lowered as any other."""
+        text = unicodedata.normalize("NFC", text)
+        return text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
+
     @staticmethod
     def _pieces(word: str) -> list[str]:
         body = word.rstrip(_TRAILING)
