@@ -70,11 +70,13 @@ class Voters:
         """For each text the share of good labels among its nearest vectors, weighted by similarity."""
         out = np.zeros(len(texts))
         for at in range(0, len(texts), block):
-            cosine = self.project(term_counts(list(texts[at : at + block]))) @ self.vectors.T
+            latent = self.project(term_counts(list(texts[at : at + block])))
+            cosine = latent @ self.vectors.T
             k = min(self.neighbours, cosine.shape[1])
             nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-            weight = np.maximum(np.take_along_axis(cosine, nearest, 1), 1e-6) ** 8
-            out[at : at + block] = (weight * self.labels[nearest]).sum(1) / weight.sum(1)
+            weight = np.maximum(np.take_along_axis(cosine, nearest, 1).astype(np.float64), 1e-6) ** 8
+            vote = (weight * self.labels[nearest]).sum(1) / weight.sum(1)
+            out[at : at + block] = np.where(latent.any(1), vote, self.labels.mean())
         return out
 
 
@@ -104,7 +106,8 @@ def fit_voters(docs: DataFrame, labels: DataFrame, limit: int = 3_000, dimension
 def score_quality(docs: DataFrame, voters: Voters | None, text: str = "text", into: str = "quality") -> DataFrame:
     """Add the score ``into`` between 0 and 1; all rows stay.  Without voters every score is 0.5.
 
-    Null and empty texts are as far from all voters and get a plain vote.
+    Null and empty texts are as far from all voters and get the share of good
+    labels among them all.
     """
     if voters is None:
         return docs.withColumn(into, F.lit(0.5))
