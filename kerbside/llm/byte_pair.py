@@ -300,6 +300,27 @@ def _slices(texts: pa.Array, characters: int = 1 << 21):
         at = stop
 
 
+def _ids_of(vocabulary: str, texts: pa.Array) -> pa.ListArray:
+    """The token ids of each text."""
+    encoder, parts = load_encoder(vocabulary), []
+    for some in _slices(texts):
+        coded = encoder.encode_batch(some)
+        bounds = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+        parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(coded).view(np.int32))))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _texts_of(vocabulary: str, arrays: pa.ListArray) -> pa.StringArray:
+    """The text of each array of token ids."""
+    encoder, parts = load_encoder(vocabulary), []
+    for at in range(0, len(arrays), 256):
+        some = arrays.slice(at, 256)
+        flat, size = some.flatten().to_numpy(), pc.fill_null(pc.list_value_length(some), 0).to_numpy()
+        stop = np.cumsum(size)
+        parts.append(pa.array([encoder.decode(flat[b - n : b]) for b, n in zip(stop, size, strict=True)], pa.string()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "ids") -> DataFrame:
     """Add ``into``, the token ids of ``text`` as an array; all rows and columns stay.
 
@@ -309,12 +330,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
 
     @arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        encoder, parts = load_encoder(vocabulary), []
-        for some in _slices(texts):
-            coded = encoder.encode_batch(some)
-            bounds = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(coded).view(np.int32))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return _ids_of(vocabulary, texts)
 
     return docs.withColumn(into, ids(F.col(text)))
 
@@ -324,23 +340,27 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", into: str = "de
 
     @arrow_udf(StringType())
     def texts(arrays: pa.Array) -> pa.Array:
-        encoder, parts = load_encoder(vocabulary), []
-        for at in range(0, len(arrays), 256):
-            some = arrays.slice(at, 256)
-            flat, size = some.flatten().to_numpy(), pc.fill_null(pc.list_value_length(some), 0).to_numpy()
-            stop = np.cumsum(size)
-            parts.append(pa.array([encoder.decode(flat[b - n : b]) for b, n in zip(stop, size, strict=True)], pa.string()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        return _texts_of(vocabulary, arrays)
 
     return tokens.withColumn(into, texts(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "coded") -> DataFrame:
+    """Add ``into`` with the fields ``ids`` and ``decoded``, both made in one pass over ``text``."""
+
+    @arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids_of(vocabulary, texts)
+        return pa.StructArray.from_arrays([ids, _texts_of(vocabulary, ids)], ["ids", "decoded"])
+
+    return docs.withColumn(into, both(F.col(text)))
+
+
 def round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs, vocabulary), vocabulary)
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    return encode_and_decode(docs, vocabulary).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
