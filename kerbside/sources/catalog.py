@@ -19,7 +19,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.spec import TableSpec
@@ -42,6 +42,11 @@ BATCH_COLUMN = "_batch"
 COLUMN_TAG_PREFIX = "tag."
 
 
+def batch_partition(value: Column) -> PartitionColumn:
+    """The partition column of append-only tables, with the batch that ``value`` gives."""
+    return PartitionColumn(BATCH_COLUMN, "Load batch of the row", value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -151,12 +156,14 @@ class Warehouse:
         """
         spec = self.governed(spec)
         spec.validate()
-        data = df if spec.matches(df) else spec.conform(df)
         path = f"{self.root}/{layer}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
         seen = Observation(f"rows_{spec.name}")
-        writer = data
-        if partition is not None:
-            writer = writer.withColumn(partition.name, partition.value)
+        if partition is not None and partition.name in df.columns:  # the rows keep their partitions
+            writer = df.select(*[spec.cast(c, df[c.name]) for c in spec.columns], partition.name)
+        else:
+            writer = df if spec.matches(df) else spec.conform(df)
+            if partition is not None:
+                writer = writer.withColumn(partition.name, partition.value)
         writer = writer.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition is not None:
             writer = writer.partitionBy(partition.name)
@@ -220,6 +227,37 @@ class Warehouse:
                 folder.getFileSystem(hadoop).delete(folder, True)
         self._versions[(layer, table)] = [current] if current else []
 
+    def locations(self, layer: str, table: str) -> set[str]:
+        """The folders that a table's catalog entry and its partitions point to."""
+        ident, found = self.name(layer, table), set()
+        parts = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()] if self.storage_columns(layer, table) else []
+        values = [p.split("=", 1) for p in parts]  # storage has one partition column at most
+        for which in ("", *(f" PARTITION (`{column}` = {_quote(value)})" for column, value in values)):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}{which}").collect()
+            found |= {r["data_type"] for r in rows if r["col_name"] == "Location"}
+        return found
+
+    def superseded(self) -> list[str]:
+        """Folders of earlier table versions that no catalog entry points to any more, whichever process wrote them.
+
+        They serve readers that started before the table changed.  This only
+        lists them; delete them with the storage's own tools or a lifecycle
+        rule once such readers are done.
+        """
+        hadoop, jvm = self.spark.sparkContext._jsc.hadoopConfiguration(), self.spark._jvm
+        used: set[str] = set()
+        for layer in LAYERS:
+            tables = self.spark.catalog.listTables(self.database(layer))
+            for t in tables:
+                if t.tableType != "VIEW":
+                    used |= self.locations(layer, t.name)
+        folders: list[str] = []
+        for kind in ("[vpb]-*", "batches/*"):
+            pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{{{','.join(LAYERS)}}}/*/{kind}")
+            folders += [f.getPath().toUri().getPath() for f in pattern.getFileSystem(hadoop).globStatus(pattern) or []]
+        used = {jvm.org.apache.hadoop.fs.Path(u).toUri().getPath() for u in used}
+        return sorted(f for f in folders if not any(u == f or u.startswith(f"{f}/") for u in used))
+
     def append(self, layer: str, spec: TableSpec, df: DataFrame, batch: str) -> int | None:
         """Append ``df`` as load batch ``batch`` of a batch-partitioned table.
 
@@ -245,13 +283,34 @@ class Warehouse:
             self._rows[(layer, spec.name)] += rows
         return rows
 
+    def write_batches(self, layer: str, table: str, df: DataFrame, by: str) -> str:
+        """Write ``df`` into one folder per value of ``by``, for :meth:`add_batches`; returns the folder above them."""
+        path = f"{self.root}/{layer}/{table}/b-{uuid.uuid4().hex[:12]}"
+        df.withColumn(BATCH_COLUMN, F.col(by)).write.partitionBy(BATCH_COLUMN).parquet(path)
+        return path
+
+    def add_batches(self, layer: str, table: str, path: str, batches: list[str]) -> None:
+        """Make the named batches under ``path`` part of the table; batches it already has stay as they are."""
+        if batches:
+            ident = self.name(layer, table)
+            parts = (f"PARTITION ({BATCH_COLUMN} = {_quote(b)}) LOCATION {_quote(f'{path}/{BATCH_COLUMN}={b}')}" for b in batches)
+            self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS {' '.join(parts)}")
+            self.spark.sql(f"REFRESH TABLE {ident}")
+            self._rows.pop((layer, table), None)
+
     def create_batched(self, layer: str, spec: TableSpec) -> str:
-        """Create an empty batch-partitioned table unless it exists; returns its folder."""
+        """Create an empty batch-partitioned table unless it exists; returns its folder.
+
+        A table that was written whole becomes batch-partitioned, its rows forming one batch.
+        """
         spec = self.governed(spec)
         spec.validate()
         table_root = f"{self.root}/{layer}/{spec.name}/batches"
         self._specs[(layer, spec.name)] = spec
-        if not self.exists(layer, spec.name):
+        if self.exists(layer, spec.name):
+            if BATCH_COLUMN not in self.storage_columns(layer, spec.name):
+                self.write(layer, spec, self.read(layer, spec.name), batch_partition(F.lit("earlier")))
+        else:
             cols = ", ".join(f"`{c.name}` {c.type} COMMENT {_quote(c.comment)}" for c in spec.columns)
             self.spark.sql(
                 f"CREATE TABLE {self.name(layer, spec.name)} ({cols}, "
@@ -285,20 +344,23 @@ class Warehouse:
             self.spark.sql(f"REFRESH TABLE {ident}")
             return
         # A partitioned table's partitions each point at their own folder, so a
-        # full rewrite re-creates the (external) table entry over the new folder.
-        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        # full rewrite makes a new (external) table entry, which then takes the old one's name.
+        new = self.name(layer, f"{spec.name}__next")
+        self.spark.sql(f"DROP TABLE IF EXISTS {new}")
         cols = ", ".join(f"`{c.name}` {c.type} COMMENT {_quote(c.comment)}" for c in spec.columns)
         parts = ""
         if partition is not None:
             cols += f", `{partition.name}` string COMMENT {_quote(partition.comment)}"
             parts = f"PARTITIONED BY ({partition.name}) "
         self.spark.sql(
-            f"CREATE TABLE {ident} ({cols}) USING parquet {parts}"
+            f"CREATE TABLE {new} ({cols}) USING parquet {parts}"
             f"COMMENT {_quote(spec.comment)} "
             f"TBLPROPERTIES ({self._properties(spec)}) LOCATION {_quote(path)}"
         )
         if partition is not None:
-            self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {new} RECOVER PARTITIONS")
+        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {ident}")
 
     def _partitioned(self, ident: str) -> bool:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect()

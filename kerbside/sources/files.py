@@ -37,6 +37,7 @@ def read_csv(
     json_columns: Iterable[str] = (),
     multiline: bool = True,
     glob: str | None = None,
+    malformed: str | None = None,
 ) -> DataFrame:
     """Strict CSV read: one header line, optional double quotes, empty fields as NULL.
 
@@ -46,21 +47,26 @@ def read_csv(
     parsed into VARIANT; text that is not JSON becomes NULL.
     ``multiline`` allows quoted newlines but makes each file one split, so
     large inputs should arrive as many files.  ``glob`` keeps only files
-    whose names match it.
+    whose names match it.  With ``malformed`` a bad row does not end the read:
+    its text goes to a column of that name, which is NULL for good rows.
     """
     json_columns = list(json_columns)
     reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    schema, mode = csv_schema(spec, json_columns), "FAILFAST"
+    if malformed:
+        schema, mode = StructType([*schema.fields, StructField(malformed, StringType())]), "PERMISSIVE"
+        reader = reader.option("columnNameOfCorruptRecord", malformed)
     df = (
-        reader.schema(csv_schema(spec, json_columns))
+        reader.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .option("enforceSchema", True)
         .csv(paths)
     )

@@ -191,6 +191,19 @@ RAW_TRUCK_REVIEWS = TableSpec(
     "Raw truck reviews",
 )
 
+LANDING_FILES = TableSpec(
+    "landing_files",
+    columns(
+        ("file_name", "string", "Name of the file in the landing folder"),
+        ("table_name", "string", "Raw table it belongs to"),
+        ("status", "string", "loaded, or rejected because of malformed rows"),
+        ("rows_loaded", "bigint", "Rows added to the raw table"),
+        ("malformed_rows", "bigint", "Rows that could not be read"),
+        ("run_ts", "timestamp_ntz", "Time of the run that tried the file"),
+    ),
+    "Record of the landing files tried by each run",
+)
+
 RAW_TABLES: dict[str, TableSpec] = {
     s.name: s
     for s in (

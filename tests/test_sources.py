@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import json
 import tempfile
@@ -11,6 +12,7 @@ import pytest
 
 from kerbside import tables as T
 from kerbside.sources import landing
+from kerbside.sources.catalog import Warehouse
 from kerbside.sources.files import read_csv, read_json_array
 from kerbside.spec import TableSpec, columns
 
@@ -87,3 +89,41 @@ def test_tags_outside_allowed_values_are_rejected(spark, wh):
     with pytest.raises(TagError):
         wh.write("staging", bad, spark.createDataFrame([], T.STG_MENU.schema))
     assert not wh.exists("staging", "stg_menu")
+
+
+def test_only_new_and_sound_files_load(spark, wh):
+    d = folder()
+    routes = {n: landing.DEFAULT_ROUTES[n] for n in ("truck_reviews", "country")}
+    country = ",".join(T.RAW_COUNTRY.names) + "\n1,Norway,NOK,NO,1,Oslo,700000\n"
+    (d / "truck_reviews.csv").write_text(HEADER + '1,en,app,"two\nlines",10\n2,en,app,ok,11\n')
+    (d / "country 1.csv").write_text(country + country.split("\n")[1] + "\n")
+
+    def run(day):
+        later = Warehouse(spark.newSession(), wh.root, prefix=wh.prefix)  # knows only what is stored
+        return {r["table_name"]: r["rows_loaded"] for r in landing.load_new_files(later, str(d), dt.datetime(2023, 4, day), routes).collect()}
+
+    assert run(1) == {"truck_reviews": 2, "country": 2}
+    (d / "truck_reviews_2.csv").write_text(HEADER + "3,en,app,ok,12\nno-number,en,app,ok,13\n")
+    (d / "truck_reviews_3.csv").write_text(HEADER + "4,en,app,ok,14\n")
+    (d / "truck_reviews_4.csv").write_text(HEADER)
+    assert run(2) == {"truck_reviews": 1, "country": 0}
+    (d / "truck_reviews_2.csv").write_text(HEADER + "3,en,app,ok,12\n")
+    assert run(3) == {"truck_reviews": 1, "country": 0}
+    assert run(4) == {"truck_reviews": 0, "country": 0}
+    stored = wh.read("raw", "truck_reviews", with_partitions=True).collect()
+    assert sorted((r["review_id"], r["_batch"].rsplit("-", 1)[0]) for r in stored) == [
+        (10, "truck_reviews.csv"), (11, "truck_reviews.csv"), (12, "truck_reviews_2.csv"), (14, "truck_reviews_3.csv")
+    ]
+    record = wh.read("raw", "landing_files").where("file_name LIKE 'truck_reviews_%'").orderBy("run_ts", "file_name").collect()
+    assert [(r["file_name"], r["status"], r["rows_loaded"], r["malformed_rows"]) for r in record if "_" in r["file_name"][13:]] == [
+        ("truck_reviews_2.csv", "rejected", 0, 1), ("truck_reviews_3.csv", "loaded", 1, 0),
+        ("truck_reviews_4.csv", "loaded", 0, 0), ("truck_reviews_2.csv", "loaded", 1, 0),
+    ]
+
+
+def test_append_follows_a_whole_rewrite(spark, wh):
+    rows = spark.createDataFrame([(1, "en", "app", "ok", 10)], REVIEWS.schema)
+    wh.write("raw", REVIEWS, rows)
+    assert wh.append("raw", REVIEWS, rows, "b2") == 1
+    assert wh.append("raw", REVIEWS, rows, "b2") is None
+    assert wh.read("raw", "truck_reviews").count() == 2
