@@ -215,6 +215,27 @@ def _slices(texts: pa.Array):
         at = stop
 
 
+def _ids_of(model: str, texts: pa.Array) -> pa.ListArray:
+    """The piece ids of each text."""
+    pieces, parts = load_model(model), []
+    for some in _slices(texts):
+        coded = pieces.encode(some)
+        bounds = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+        parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(coded).view(np.int32))))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _texts_of(model: str, arrays: pa.ListArray) -> pa.StringArray:
+    """The text of each array of piece ids."""
+    pieces, parts = load_model(model), []
+    for at in range(0, len(arrays), 256):
+        some = arrays.slice(at, 256)
+        flat, size = some.flatten().to_numpy(), pc.fill_null(pc.list_value_length(some), 0).to_numpy()
+        stop = np.cumsum(size)
+        parts.append(pa.array([pieces.decode(flat[b - n : b]) for b, n in zip(stop, size, strict=True)], pa.string()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids") -> DataFrame:
     """Add ``into``, the piece ids of ``text`` as an array; all rows and other columns stay.
 
@@ -224,15 +245,9 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids") -
 
     @arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        pieces, parts = load_model(model), []
-        for some in _slices(texts):
-            coded = pieces.encode(some)
-            bounds = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(coded).view(np.int32))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return _ids_of(model, texts)
 
-    # Spark would otherwise encode again for each column computed from the ids.
-    return docs.withColumn(into, ids.asNondeterministic()(F.col(f"`{text}`")))
+    return docs.withColumn(into, ids(F.col(f"`{text}`")))
 
 
 def decode(tokens: DataFrame, model: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -240,23 +255,27 @@ def decode(tokens: DataFrame, model: str, ids: str = "ids", into: str = "decoded
 
     @arrow_udf(StringType())
     def texts(arrays: pa.Array) -> pa.Array:
-        pieces, parts = load_model(model), []
-        for at in range(0, len(arrays), 256):
-            some = arrays.slice(at, 256)
-            flat, size = some.flatten().to_numpy(), pc.fill_null(pc.list_value_length(some), 0).to_numpy()
-            stop = np.cumsum(size)
-            parts.append(pa.array([pieces.decode(flat[b - n : b]) for b, n in zip(stop, size, strict=True)], pa.string()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        return _texts_of(model, arrays)
 
     return tokens.withColumn(into, texts(F.col(f"`{ids}`")))
 
 
+def encode_and_decode(docs: DataFrame, model: str, text: str = "text", into: str = "coded") -> DataFrame:
+    """Add ``into`` with the fields ``ids`` and ``decoded``, both made in one pass over ``text``."""
+
+    @arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids_of(model, texts)
+        return pa.StructArray.from_arrays([ids, _texts_of(model, ids)], ["ids", "decoded"])
+
+    return docs.withColumn(into, both(F.col(f"`{text}`")))
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs, model), model)
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    return encode_and_decode(docs, model).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
