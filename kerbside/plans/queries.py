@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import tables as T
-from kerbside.plans import checks, erasure, governance, insights, order_feed, reports, staging
+from kerbside.plans import checks, erasure, governance, insights, menu_history, order_feed, reports, staging
 from kerbside.plans import warehouse as W
 from kerbside.sources.catalog import Warehouse
 from kerbside.sources.files import read_raw_tables
@@ -515,6 +515,22 @@ def daily_menu_sales_partition_rewrite(spark: SparkSession, source_dir: str) ->
     return later.read("analytics", "monthly_menu_sales")
 
 
+# --------------------------------------------------------- late menu snapshots
+
+SNAPSHOTS_IN_ARRIVAL_ORDER = (
+    ("menu", dt.datetime(2022, 1, 1)), ("menu", dt.datetime(2023, 1, 1)), ("menu_next", dt.datetime(2022, 7, 1)),
+)
+
+
+def late_menu_cost_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost of order lines before and after a menu snapshot of July 2022 turns up last."""
+    wh = day_one(spark, source_dir)
+    menus = read_raw_tables(spark, source_dir, ("menu", "menu_next"))
+    for name, effective in SNAPSHOTS_IN_ARRIVAL_ORDER:
+        menu_history.add_snapshot(wh, staging.stage_menu(menus[name], DAY2), effective, DAY2)
+    return menu_history.restated_costs(wh)
+
+
 # -------------------------------------------------------------------- members
 
 

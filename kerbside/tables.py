@@ -396,6 +396,13 @@ DIM_MENU = TableSpec(
     PRODUCT,
 )
 
+MENU_SNAPSHOTS = TableSpec(
+    "menu_snapshots",
+    columns(*MENU_STAGED, ("effective_from", "timestamp_ntz", "Time from which the snapshot holds")),
+    "Every staged menu snapshot with the time it took effect",
+    PRODUCT,
+)
+
 DIM_CUSTOMER = TableSpec(
     "dim_customer",
     columns(
@@ -459,6 +466,21 @@ FACT_LINE_CHANGES = TableSpec(
     SALES,
 )
 
+FACT_COST_CHANGES = TableSpec(
+    "fact_cost_changes",
+    columns(
+        ("order_detail_id", "bigint", "Order line"),
+        ("menu_item_id", "bigint", "Menu item sold"),
+        ("month_start_date", "date", "First day of the order month"),
+        ("order_month", "string", "Month that the fact stores the line under, yyyy-MM or undated"),
+        ("dim_menu_sk", "bigint", "Menu version after the change"),
+        ("cogs_before", "decimal(10,2)", "Cost of goods before the change"),
+        ("cogs_after", "decimal(10,2)", "Cost of goods after the change"),
+    ),
+    "Order lines that the last menu snapshot pointed to another version or cost",
+    SALES,
+)
+
 LIVE_ORDER_SALES = TableSpec(
     "live_order_sales",
     columns(
