@@ -521,7 +521,8 @@ def _write_fact(
     if withdraw_held:
         held = wh.read("warehouse", "line_quarantine").select("order_detail_id")
         nxt = nxt.join(held, "order_detail_id", "left_anti").select(*T.FACT_ORDER_LINE.names)
-    f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, nxt, partition=fact_partition())
+    # The merge joins on the line id, by which a bucketed fact is stored.
+    f_rows = wh.write("warehouse", T.FACT_ORDER_LINE, nxt, partition=fact_partition(), in_buckets=not withdraw_held)
     return [("fact_order_line", f_rows), ("line_quarantine", q_rows)]
 
 

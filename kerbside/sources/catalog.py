@@ -33,6 +33,15 @@ class PartitionColumn:
     comment: str
     value: object
 
+
+@dataclass(frozen=True)
+class Buckets:
+    """Files of a table split by a hash of ``key`` into ``count`` buckets, so that joins on it need no shuffle of the table."""
+
+    key: str
+    count: int
+
+
 LAYERS = ("raw", "staging", "warehouse", "analytics")
 
 # Partition column of append-only tables: the load batch that brought each row.
@@ -84,8 +93,11 @@ class Warehouse:
         root: str,
         prefix: str = "",
         table_tags: dict[str, str] | None = None,
+        buckets: dict[str, Buckets] | None = None,
     ):
         self.spark = spark
+        # How partitioned tables are bucketed; stored tables keep the buckets they have.
+        self.buckets = dict(buckets or {})
         self.root = root.rstrip("/")
         self.prefix = prefix
         # Tags added to every governed table (those with a data domain), such as a cost centre.
@@ -103,12 +115,16 @@ class Warehouse:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str | None = None, table_tags: dict[str, str] | None = None
+        cls,
+        spark: SparkSession,
+        root: str | None = None,
+        table_tags: dict[str, str] | None = None,
+        buckets: dict[str, Buckets] | None = None,
     ) -> Warehouse:
         """A new, empty warehouse in its own folder and databases."""
         run = uuid.uuid4().hex[:12]
         base = root or f"{shared_root(spark)}/kerbside-warehouse"
-        return cls(spark, f"{base}/{run}", prefix=f"kb{run}_", table_tags=table_tags)
+        return cls(spark, f"{base}/{run}", prefix=f"kb{run}_", table_tags=table_tags, buckets=buckets)
 
     def governed(self, spec: TableSpec) -> TableSpec:
         if self.table_tags and "data_domain" in spec.tags:
@@ -146,6 +162,7 @@ class Warehouse:
         spec: TableSpec,
         df: DataFrame,
         partition: PartitionColumn | None = None,
+        in_buckets: bool = False,
     ) -> int:
         """Write ``df`` as the next version of the table; returns the rows written.
 
@@ -153,6 +170,8 @@ class Warehouse:
         data is scanned once.  Tags are validated before anything is written.
         ``partition`` adds a storage-only partition column (hidden by
         :meth:`read`), so that later loads can replace single partitions.
+        ``in_buckets`` tells that each task of ``df`` holds whole buckets, as
+        after a join with the bucketed table, which spares a shuffle.
         """
         spec = self.governed(spec)
         spec.validate()
@@ -164,11 +183,9 @@ class Warehouse:
             writer = df if spec.matches(df) else spec.conform(df)
             if partition is not None:
                 writer = writer.withColumn(partition.name, partition.value)
-        writer = writer.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition is not None:
-            writer = writer.partitionBy(partition.name)
-        writer.parquet(path)
-        self._register(layer, spec, path, partition)
+        buckets = self._buckets(layer, spec.name) if partition is not None else None
+        self._save(layer, spec.name, writer.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition, buckets, in_buckets)
+        self._register(layer, spec, path, partition, buckets)
         rows = int(seen.get["rows"])
         self._rows[(layer, spec.name)] = rows
         self._paths[(layer, spec.name)] = path
@@ -176,6 +193,38 @@ class Warehouse:
         self._specs[(layer, spec.name)] = spec
         return rows
 
+    def _buckets(self, layer: str, table: str) -> Buckets | None:
+        """The buckets of a stored table, or those that a new one shall have."""
+        if not self.exists(layer, table):
+            return self.buckets.get(table)
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
+        found = {r["col_name"]: r["data_type"] for r in rows}
+        count = int(found.get("Num Buckets", 0))
+        return Buckets(found["Bucket Columns"].strip("[]`"), count) if count > 0 else None
+
+    def _save(
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        path: str,
+        partition: PartitionColumn | None,
+        buckets: Buckets | None = None,
+        in_buckets: bool = False,
+    ) -> None:
+        """Write ``rows`` to a new folder, partitioned and bucketed as asked."""
+        if buckets is None:
+            writer = rows.write.mode("errorifexists")
+            (writer.partitionBy(partition.name) if partition else writer).parquet(path)
+            return
+        # Spark writes buckets only for a table, so the files get an entry of their own for a moment.
+        files = self.name(layer, f"{table}__files")
+        self.spark.sql(f"DROP TABLE IF EXISTS {files}")
+        whole = rows if in_buckets else rows.repartition(buckets.count, buckets.key)
+        writer = whole.write.partitionBy(partition.name).bucketBy(buckets.count, buckets.key).sortBy(buckets.key)
+        writer.option("path", path).format("parquet").saveAsTable(files)
+        self.spark.sql(f"DROP TABLE {files}")
+
     def replace_partitions(
         self, layer: str, spec: TableSpec, df: DataFrame, partition: PartitionColumn, touched: list[str]
     ) -> int:
@@ -191,13 +240,10 @@ class Warehouse:
         data = df if spec.matches(df) else spec.conform(df)
         path = f"{self.root}/{layer}/{spec.name}/p-{uuid.uuid4().hex[:12]}"
         seen = Observation(f"parts_{spec.name}")
-        (
-            data.withColumn(partition.name, partition.value)
-            .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(partition.name).alias("parts"))
-            .write.mode("errorifexists")
-            .partitionBy(partition.name)
-            .parquet(path)
+        rows = data.withColumn(partition.name, partition.value).observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.collect_set(partition.name).alias("parts")
         )
+        self._save(layer, spec.name, rows, path, partition, self._buckets(layer, spec.name))
         written = set(seen.get["parts"] or [])
         existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
         for value in touched:
@@ -336,7 +382,9 @@ class Warehouse:
             return self.read(layer, table)
         return self.spark.read.schema(self.read(layer, table).schema).parquet(path)
 
-    def _register(self, layer: str, spec: TableSpec, path: str, partition: PartitionColumn | None) -> None:
+    def _register(
+        self, layer: str, spec: TableSpec, path: str, partition: PartitionColumn | None, buckets: Buckets | None = None
+    ) -> None:
         ident = self.name(layer, spec.name)
         if partition is None and self.exists(layer, spec.name) and not self._partitioned(ident):
             self.spark.sql(f"ALTER TABLE {ident} SET LOCATION {_quote(path)}")
@@ -352,6 +400,8 @@ class Warehouse:
         if partition is not None:
             cols += f", `{partition.name}` string COMMENT {_quote(partition.comment)}"
             parts = f"PARTITIONED BY ({partition.name}) "
+        if buckets is not None:
+            parts += f"CLUSTERED BY (`{buckets.key}`) SORTED BY (`{buckets.key}`) INTO {buckets.count} BUCKETS "
         self.spark.sql(
             f"CREATE TABLE {new} ({cols}) USING parquet {parts}"
             f"COMMENT {_quote(spec.comment)} "
