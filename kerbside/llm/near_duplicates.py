@@ -29,6 +29,7 @@ BANDS, BAND_SIZE = 25, 5
 POSITIONS = BANDS * BAND_SIZE
 STEP = 25  # signature positions compared at a time
 BLOCK = 2_000  # members of a bucket compared in one task
+BLOCK_BYTES = 1 << 24  # of their shingles and signatures, about
 FILTER_BITS = 1 << 25
 ALIKE = ["print", "n_shingles"]  # equal for equal shingle sets
 
@@ -199,12 +200,12 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _rest(mixed: DataFrame, fewest: list[int], percent: int) -> DataFrame:
     """Links within buckets between a ``probe`` and members of other components.
 
-    ``mixed`` holds ``key``, ``id``, ``component``, ``probe``, ``n``, ``signature`` and ``shingles``.
+    ``mixed`` holds ``key``, ``id``, ``component``, ``probe``, ``blocks``, ``signature`` and ``shingles``.
     Members and probes of a bucket are cut into blocks and each two blocks meet
     in a task of their own.  A pair is looked at only in the first band it
     shares, and one confirmed link is enough for a probe and a component.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.col("blocks")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     every = F.sequence(F.lit(0), blocks - 1)
     columns = ["key", "id", "component", "signature", "shingles"]
@@ -269,7 +270,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-5
     middle = centres.join(parts, F.col("centre") == F.col("node"), "left").select("key", F.coalesce("component", "centre").alias("main"))
     apart = save(placed.join(middle, "key").withColumn("probe", F.col("component") != F.col("main")), "apart")
     open_ = apart.where("probe").select("key").distinct()
-    mixed = apart.join(open_, "key", "left_semi").join(sketches, "id").join(sets, "id")
+    size = apart.join(open_, "key", "left_semi").join(classes.select("id", "n_shingles"), "id").groupBy("key").agg(
+        F.greatest(F.count("id") / BLOCK, F.sum(8 * F.col("n_shingles") + 4 * POSITIONS) / BLOCK_BYTES).alias("size")
+    )
+    mixed = apart.join(size.select("key", F.ceil("size").cast("int").alias("blocks")), "key").join(sketches, "id").join(sets, "id")
     more = save(_rest(mixed, fewest, percent), "links")
     groups = connected_components(links.union(more)) if not more.isEmpty() else parts
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -97,13 +98,16 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKEN
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     @pandas_udf("array<binary>")
-    def cut(texts: pd.Series) -> pd.Series:
-        encoder, out = load_word_encoder(vocabulary), []
-        for at in range(0, len(texts), 1024):
-            for ids in encoder.encode(list(texts[at : at + 1024])):
-                whole = ids + end
-                out.append([whole[i : i + 4 * size] for i in range(0, len(whole), 4 * size)])
-        return pd.Series(out, dtype=object)
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = load_word_encoder(vocabulary)
+        for texts in batches:
+            out = []
+            for at in range(0, len(texts), 1024):
+                for ids in encoder.encode(list(texts[at : at + 1024])):
+                    whole = ids + end
+                    out.append([whole[i : i + 4 * size] for i in range(0, len(whole), 4 * size)])
+            yield pd.Series(out, dtype=object)
+        encoder.cache = {}  # the Python process goes on to serve other tasks
 
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
     pieces = docs.select(*rest, F.posexplode(cut(F.col(text))).alias("piece", "ids"))
