@@ -1,15 +1,17 @@
 """Text quality by votes of the nearest labelled texts.
 
-A text is described by how often three character classes follow one another
-(capitals, letters, digits, each kind of mark, spaces) and how often a word
-repeats the last one.  Latent semantic analysis of a bounded labelled sample
-turns these counts into short vectors.  Every document is compared with all
+A text is described by its words, hashed into a fixed number of terms, by how
+often three character classes follow one another (capitals, letters, digits,
+each kind of mark, spaces) and by how often a word repeats the last one.
+Latent semantic analysis of a bounded labelled sample turns these counts into
+short vectors.  Every document is compared with all
 sample vectors by exact cosine, in blocks, and the nearest ones vote, each with
 its similarity.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from kerbside.llm.storage import labelled_texts, learns
+from kerbside.llm.words import hash_words
 
 _MARKS = [b".", b",", b"!?", b"|", b"#$%&*", b"\"'`", b"()[]{}<>", b"-_/\\=+~^", b":;@"]
 
@@ -35,22 +38,43 @@ def _byte_classes() -> np.ndarray:
 
 _CLASS = _byte_classes()
 _CLASSES = 4 + len(_MARKS)
-TERMS = _CLASSES**3 + 2
+_FORMS = _CLASSES**3 + 2
+WORD_TERMS = 1 << 12
+WORD_WEIGHT = 0.25  # of words against character classes
+TERMS = _FORMS + WORD_TERMS
 
 
 def term_counts(texts: list[str | None]) -> np.ndarray:
     """A row of term counts for each text; a null or empty text has none."""
     out = np.zeros((len(texts), TERMS), np.float32)
-    for row, text in zip(out, texts, strict=True):
+    hashes, bounds = hash_words(texts, fold_case=True)
+    terms = (hashes >> np.uint64(40)).astype(np.int64) % WORD_TERMS
+    for row, text, a, b in zip(out, texts, bounds, bounds[1:], strict=False):
         raw = (text or "").encode("utf-8", "surrogatepass")
         c = _CLASS[np.frombuffer(raw, np.uint8)]
         row[: _CLASSES**3] = np.bincount((c[:-2] * _CLASSES + c[1:-1]) * _CLASSES + c[2:], minlength=_CLASSES**3)
         words = raw.split()
         again = sum(map(bytes.__eq__, words[1:], words))
-        row[-2:] = 3 * again, len(words) - again
+        row[_FORMS - 2 : _FORMS] = 3 * again, len(words) - again
+        row[_FORMS:] = np.bincount(terms[a:b], minlength=WORD_TERMS)
     return out
 
 
+def leading_axes(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+    """The first right singular vectors of ``rows``, as columns, by subspace iteration."""
+    basis = np.random.default_rng(5).standard_normal((rows.shape[1], count + 8)).astype(np.float32)
+    for _ in range(rounds):
+        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
+    turn = np.linalg.svd(rows @ basis, full_matrices=False)[2]
+    return basis @ turn.T[:, :count]
+
+
+def shares(counts: np.ndarray) -> np.ndarray:
+    """Square roots of the terms' shares, for character classes and words apart."""
+    forms, words = (c / np.maximum(c.sum(1, keepdims=True), 1) for c in (counts[:, :_FORMS], counts[:, _FORMS:]))
+    return np.hstack([np.sqrt(forms), WORD_WEIGHT * np.sqrt(words)])
+
+
 @dataclass
 class Voters:
     """The latent space and the labelled vectors that vote."""
@@ -62,8 +86,7 @@ class Voters:
     neighbours: int
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        share = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
-        latent = (share * self.weights) @ self.axes
+        latent = shares(counts) * self.weights @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def vote(self, texts: pd.Series, block: int = 512) -> np.ndarray:
@@ -88,16 +111,15 @@ def fit_voters(docs: DataFrame, labels: DataFrame, limit: int = 3_000, dimension
 
     @pandas_udf("binary")
     def counts(texts: pd.Series) -> pd.Series:
-        return pd.Series([term_counts([t])[0].tobytes() for t in texts], dtype=object)
+        return pd.Series([zlib.compress(term_counts([t])[0].tobytes(), 1) for t in texts], dtype=object)
 
     rows = labelled_texts(docs, labels, "quality", limit).select("doc_id", "label", counts("text").alias("c")).toPandas()
     if rows.empty:
         return None
     rows = rows.sort_values(["doc_id", "c"])
-    x = np.frombuffer(b"".join(rows["c"]), np.float32).reshape(len(rows), -1)
+    x = np.frombuffer(b"".join(map(zlib.decompress, rows["c"])), np.float32).reshape(len(rows), -1)
     weights = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + 1
-    share = np.sqrt(x / np.maximum(x.sum(1, keepdims=True), 1)) * weights
-    axes = np.linalg.eigh(share.T.astype(np.float64) @ share)[1][:, ::-1][:, :dimensions].astype(np.float32)
+    axes = leading_axes(shares(x) * weights, dimensions)
     voters = Voters(weights, axes, np.zeros((0, 0)), rows["label"].to_numpy(np.float32), neighbours)
     voters.vectors = voters.project(x)
     return voters
