@@ -10,6 +10,10 @@ A lookup is a left join, so misses stay as NULL.  Two scale rules apply:
   third of all rows).  They get a deterministic salt as a second join key,
   which spreads them over many partitions; dimension rows carry salt 0, so
   matching is unchanged.
+
+A dimension key that two rows share would multiply the rows that look it up,
+so it fails the job.  Keys are counted by the columns that a shuffled join
+distributes the dimension by, which needs no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -41,16 +45,29 @@ def _salt(df: DataFrame, key: Column, buckets: int) -> Column:
     )
 
 
+def _salted(dim: DataFrame) -> DataFrame:
+    """``dim`` with salt 0 for its keys; NULL keys match nothing and go elsewhere."""
+    return dim.withColumn("_kb_dim_salt", F.when(F.col("_kb_key").isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
+
+
+def _unique(dim: DataFrame, name: str) -> DataFrame:
+    """``dim``, but the job fails when two rows share a non-NULL ``_kb_key``."""
+    counted = _salted(dim).withColumn("_kb_n", F.count(F.lit(1)).over(Window.partitionBy("_kb_key", "_kb_dim_salt")))
+    twice = F.col("_kb_key").isNotNull() & (F.col("_kb_n") > 1)
+    message = F.concat(F.lit(f"lookup: duplicate dimension key {name}="), F.col("_kb_key").cast("string"))
+    return counted.where(F.when(twice, F.raise_error(message)).isNull()).drop("_kb_n")
+
+
 def _left_join(df: DataFrame, left: Column, dim: DataFrame, cond, dim_rows: int | None) -> DataFrame:
-    """Left join of ``df`` to ``dim`` (``_kb_key``); ``cond`` adds any non-equi condition."""
+    """Left join of ``df`` to ``dim`` (``_kb_key``, ``_kb_dim_salt``); ``cond`` adds any non-equi condition."""
     keyed = df.withColumn("_kb_lookup", left)
     if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
         on = F.col("_kb_lookup") == F.col("_kb_key")
-        return keyed.join(F.broadcast(dim), on if cond is None else on & cond, "left")
+        return keyed.join(F.broadcast(dim.drop("_kb_dim_salt")), on if cond is None else on & cond, "left")
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = keyed.withColumn("_kb_salt", _salt(df, F.col("_kb_lookup"), buckets))
     on = (F.col("_kb_lookup") == F.col("_kb_key")) & (F.col("_kb_salt") == F.col("_kb_dim_salt"))
-    out = salted.join(dim.withColumn("_kb_dim_salt", F.lit(0)), on if cond is None else on & cond, "left")
+    out = salted.join(dim, on if cond is None else on & cond, "left")
     return out.drop("_kb_salt", "_kb_dim_salt")
 
 
@@ -63,15 +80,15 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``dim`` on ``on = (left expression, dim key)`` and add ``take`` columns.
 
-    ``take`` maps output names to dimension columns.  The dimension key must
-    be unique among the rows passed in, so each input row yields one row.
+    ``take`` maps output names to dimension columns.  Each input row yields
+    one row; a dimension key that two of the rows passed in share fails the job.
     """
     left, right_key = on
     left = F.col(left) if isinstance(left, str) else left
     picked = dim.select(
         F.col(right_key).alias("_kb_key"), *[F.col(src).alias(out) for out, src in take.items()]
     )
-    return _left_join(df, left, picked, None, dim_rows).drop("_kb_key", "_kb_lookup")
+    return _left_join(df, left, _unique(picked, right_key), None, dim_rows).drop("_kb_key", "_kb_lookup")
 
 
 def open_to_past(dim: DataFrame, key: str, valid_from: str) -> Column:
@@ -105,5 +122,5 @@ def lookup_as_of(
         *[F.col(src).alias(out) for out, src in take.items()],
     )
     in_force = (F.col("_kb_from") <= F.col(ts)) & (F.col(ts) < F.col("_kb_to"))
-    out = _left_join(df, F.col(key), versions, in_force, dim_rows)
+    out = _left_join(df, F.col(key), _salted(versions), in_force, dim_rows)
     return out.drop("_kb_key", "_kb_lookup", "_kb_from", "_kb_to")
