@@ -39,8 +39,16 @@ def acceptance_checks(wh: Warehouse, expected_menu: int = 100, expected_customer
     if expected_customers is None:
         expected_customers = stg_customer.agg(F.count_distinct("customer_id").alias("n")).first()["n"]
     count = F.count(F.lit(1))
-    fact = _wh(wh, "fact_order_line")
-    report = reports.monthly_menu_sales_of(wh)
+    # One row each from the fact and the report, side by side, so that either is computed once.
+    fact = _wh(wh, "fact_order_line").agg(
+        *[F.count_if(F.col(k).isNull()).alias(k) for k in SURROGATE_KEYS],
+        F.sum("line_price").cast("decimal(38,2)").alias("fact_revenue"),
+    )
+    report = reports.monthly_menu_sales_of(wh).agg(
+        F.count_distinct(F.when(F.col("year") == 2022, F.col("month_start_date"))).alias("months"),
+        F.sum("total_revenue").cast("decimal(38,2)").alias("report_revenue"),
+    )
+    sums = fact.crossJoin(report)
     parts = [
         Q.evaluate(_stg(wh, "stg_menu"), [Q.Check("stg_menu row count", count, Q.equals(expected_menu), f"expected {expected_menu}")]),
         Q.evaluate(
@@ -63,26 +71,17 @@ def acceptance_checks(wh: Warehouse, expected_menu: int = 100, expected_customer
             ],
         ),
         Q.evaluate(
-            fact,
-            [Q.Check(f"fact null {k}", F.count_if(F.col(k).isNull()), Q.equals(0), "expected 0") for k in SURROGATE_KEYS],
-        ),
-        Q.evaluate(
-            report,
+            sums,
             [
+                *[Q.Check(f"fact null {k}", F.max(k), Q.equals(0), "expected 0") for k in SURROGATE_KEYS],
+                Q.Check("report months in 2022", F.max("months"), Q.equals(12), "expected 12 months"),
                 Q.Check(
-                    "report months in 2022",
-                    F.count_distinct(F.when(F.col("year") == 2022, F.col("month_start_date"))),
-                    Q.equals(12),
-                    "expected 12 months",
-                )
+                    "revenue tie-back", F.abs(F.max("report_revenue") - F.max("fact_revenue")), Q.below(0.01),
+                    "report and fact revenue within 0.01",
+                ),
             ],
         ),
     ]
-    totals = fact.agg(F.lit("fact").alias("src"), F.sum("line_price").cast("decimal(38,2)").alias("v")).unionByName(
-        report.agg(F.lit("report").alias("src"), F.sum("total_revenue").cast("decimal(38,2)").alias("v"))
-    )
-    gap = F.abs(F.sum(F.when(F.col("src") == "report", F.col("v"))) - F.sum(F.when(F.col("src") == "fact", F.col("v"))))
-    parts.append(Q.evaluate(totals, [Q.Check("revenue tie-back", gap, Q.below(0.01), "report and fact revenue within 0.01")]))
     return Q.union_all(parts).orderBy("check_name")
 
 
