@@ -10,11 +10,23 @@ from pyspark.sql import functions as F
 from kerbside.sources.catalog import shared_root
 
 
+# Folders that this process has written intermediate tables to, in order.
+written: list[str] = []
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for a new folder under the shared folder that ``spark.checkpoint.dir`` names."""
     return f"{shared_root(spark)}/kerbside-llm/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_written(spark: SparkSession, start: int, stop: int) -> None:
+    """Delete the tables ``written[start:stop]``; whatever was computed from them must be stored by now."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in written[start:stop]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(hadoop).delete(path, True)
+
+
 def save(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to shared storage and return it as read back.
 
@@ -23,6 +35,7 @@ def save(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
