@@ -2,31 +2,55 @@
 
 Each stage reads what the one before it wrote, so a run that stops can go on
 from the last finished stage.  All stages but the last return the columns of
-the documents they were given.
+the documents they were given.  A stage's result must be written before the
+next stage starts, which deletes the intermediate tables behind it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import line_dedup, near_duplicates, packing, quality_rules, secret_scan
-from kerbside.llm.storage import save
+from kerbside.llm.storage import delete_written, new_folder, save, written
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_left_over = (0, 0)  # the last stage's intermediate tables, as a range of ``written``
 
+
+def clearing(stage: Stage) -> Stage:
+    """``stage``, but it first deletes the intermediate tables of the stage before it."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        global _left_over
+        delete_written(spark, *_left_over)
+        first = len(written)
+        result = stage(spark, docs, sf_dir)
+        _left_over = first, len(written)
+        return result
+
+    return run_stage
+
+
+@clearing
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rules = quality_rules.fit_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_rules.judge(docs, rules, into="_rules").where("_rules.kept").select(docs.columns)
 
 
+@clearing
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier line of the corpus."""
     return line_dedup.remove_repeated_lines(docs)
 
 
+@clearing
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate rows keep the one with the smallest id.
 
@@ -43,11 +67,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
+@clearing
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts with a placeholder."""
     return secret_scan.redact(docs)
 
 
+@clearing
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and give every piece its place in a training sequence."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -67,5 +93,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``; each result is stored before the next stage reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        folder, result = new_folder(spark, name.replace(" ", "-")), stage(spark, docs, sf_dir)
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
