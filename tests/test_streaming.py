@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside import tables as T
 from kerbside.plans import queries as Q
 from kerbside.plans import warehouse as W
-from kerbside.sources.catalog import Warehouse
+from kerbside.sources.catalog import Warehouse, checkpointed
 from kerbside.streaming.live_sales import LiveSales
 from kerbside.streaming.orders import OrderIngest
 
@@ -63,6 +63,23 @@ def test_live_board_equals_the_fact_and_bears_a_replay(spark, tiny, arrivals):
     )
     assert now == rows_of(expected, "*")
 
+    # A batch with orders of many days must not write files for each day.
+    months = {f"_month={r[0]:%Y-%m}" for r in hours.select("hour_start").distinct().collect()}
+    for layer, table in (("warehouse", "live_order_sales"), ("analytics", "live_truck_sales")):
+        assert {r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.name(layer, table)}").collect()} <= months
+
     # The same files from the start, over the board that already holds them.
     LiveSales(wh, arrivals, f"{wh.root}/checkpoints-again", Q.DAY1, files_per_batch=2).run()
     assert rows_of(wh.read("analytics", "live_truck_sales"), *T.LIVE_TRUCK_SALES.names) == now
+
+
+def test_a_checkpointed_batch_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(x):
+        computed.add(1)
+        return x
+
+    assert checkpointed(spark.range(20).select(counted("id").alias("x"))).count() == 20
+    assert computed.value == 20
