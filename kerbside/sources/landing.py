@@ -139,9 +139,10 @@ def load_new_files(
 
 
 def load_strict(wh: Warehouse, path: str, spec: TableSpec) -> int | None:
-    """Replace a raw table with one CSV file; None when the file is malformed.
+    """Replace a raw table with a CSV file or a folder of them; None when any is malformed.
 
-    The whole file is parsed (the write consumes every column), so a bad
+    Each file is read by one task, so a large table should come in many.
+    Every file is parsed whole (the write consumes every column), so a bad
     value anywhere fails the load and the previous table stays unchanged.
     """
     try:
