@@ -5,9 +5,9 @@ repeated eight-word windows).  Fixed rules reject the plain failures; two
 isolation forests reject what is unusual: random splits separate an unusual
 document from the others after few steps, so its mean path is short.  One forest
 sees how words are written, the other repeats, digits and line lengths; in a
-single forest the rare repeats would be lost among the other rates.  Both are
-grown on a bounded sample of labelled rows, and the scores above which a
-document goes are set so that nearly all good labelled documents stay.
+single forest the rare repeats would be lost among the other rates.  Each tree
+takes a few hundred labelled rows of its own, as the method asks; the scores above
+which a document goes are set over all labelled rows, so that nearly all good ones stay.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kerbside.llm.storage import labelled_texts
 from kerbside.llm.words import hash_words, windows
 
 WINDOW_WORDS = 8
 USUAL = 0.995  # share of good labelled documents whose repeats, digits and lines pass as usual
+TREES = 100
+STEPS = 1 << 16  # scores between 0 and 1 are counted in so many steps
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHAPES = ("n_upper", "n_digits", "n_marks", "n_lines")
 STATISTICS = (*COUNTS, *SHAPES)
@@ -138,7 +140,7 @@ def _mean_path(n: int) -> float:
     return 0.0 if n <= 1 else 1.0 if n == 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
-def grow_forest(x: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> Forest:
+def grow_forest(x: np.ndarray, trees: int = TREES, sample: int = 256, seed: int = 7) -> Forest:
     """Isolation trees, each over its own random ``sample`` of the rows of ``x``."""
     rng = np.random.default_rng(seed)
     size = min(sample, len(x))
@@ -181,8 +183,29 @@ class QualityRules:
         return np.maximum(self.forest.score(features(stats)), self.layout.score(layout(stats)) ** self.power)
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, limit: int = 20_000, good_weight: float = 3.0) -> QualityRules:
-    """Grow the forests on at most ``limit`` labelled documents and calibrate their threshold.
+def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and the statistics of every document with a quality label that passes the fixed rules."""
+    usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+    chosen = usable.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
+    stats = docs.select("doc_id", _statistics_udf("text").alias("s")).select("doc_id", "s.*")
+    return stats.join(chosen, "doc_id").where(~fails_base({name: F.col(name) for name in COUNTS}))
+
+
+def score_counts(stats: DataFrame, score) -> np.ndarray:
+    """How many bad and good rows of ``stats`` have each score, which is rounded up to one of ``STEPS`` steps."""
+
+    @pandas_udf("int")
+    def step(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(np.ceil(score(rows) * STEPS).astype(np.int32) if len(rows) else np.zeros(0, np.int32))
+
+    found = stats.select("label", step(F.struct(*STATISTICS)).alias("step")).groupBy("label", "step").count().toPandas()
+    counts = np.zeros((2, STEPS + 1), np.int64)
+    counts[found["label"], found["step"]] = found["count"]
+    return counts
+
+
+def fit_rules(docs: DataFrame, labels: DataFrame, good_weight: float = 3.0) -> QualityRules:
+    """Grow the forests and calibrate their threshold on all labelled documents.
 
     The threshold is the score that loses the smallest share of good documents,
     counted ``good_weight`` times, plus the share of bad ones it lets through.
@@ -190,25 +213,25 @@ def fit_rules(docs: DataFrame, labels: DataFrame, limit: int = 20_000, good_weig
     Without labelled documents of both kinds there is no forest and only the
     fixed rules apply.
     """
-    rows = labelled_texts(docs, labels, "quality", limit, all_rows=True)
-    stats = rows.select("label", "doc_id", _statistics_udf("text").alias("s")).select("label", "doc_id", "s.*").toPandas()
-    stats = stats[~fails_base(stats)].sort_values(["doc_id", *STATISTICS])
-    good = stats["label"].to_numpy() == 1
-    if good.all() or not good.any():
-        return QualityRules(None, 1.0)
-    x = features(stats)
-    forest = grow_forest(x)
-    score = forest.score(x)
-    order = np.argsort(score)
-    lost = 1 - np.cumsum(good[order]) / good.sum()
-    passed = np.cumsum(~good[order]) / (~good).sum()
+    stats = labelled_statistics(docs, labels).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if stats.select("label").distinct().count() < 2:
+            return QualityRules(None, 1.0)
+        # As many rows as all trees of a forest take together, drawn by a hash from the whole corpus.
+        rows = stats.orderBy(F.xxhash64("doc_id"), "doc_id", *STATISTICS).limit(TREES * 1024).toPandas()
+        rows = rows.sort_values(["doc_id", *STATISTICS])
+        forest, second = grow_forest(features(rows)), grow_forest(layout(rows), sample=1024)
+        bad, good = score_counts(stats, lambda s: forest.score(features(s)))
+        _, usual = score_counts(stats, lambda s: second.score(layout(s)))
+    finally:
+        stats.unpersist()
+    used = np.flatnonzero(bad + good)
+    lost, passed = 1 - np.cumsum(good)[used] / good.sum(), np.cumsum(bad)[used] / bad.sum()
     best = int(np.argmin(good_weight * lost + passed))
-    above = score[order[min(best + 1, len(order) - 1)]]
-    threshold = float(score[order[best]] + above) / 2
-    shares = layout(stats)
-    second = grow_forest(shares, sample=1024)
-    usual = np.quantile(second.score(shares)[good], USUAL, method="higher")
-    power = float(np.log(threshold) / np.log(usual)) * (1 + 1e-9)  # a score equal to the limit must pass
+    above = used[best + 1] - 1 if best + 1 < len(used) else used[best]
+    threshold = float(used[best] + above) / 2 / STEPS
+    limit = np.searchsorted(np.cumsum(usual), np.ceil(USUAL * (usual.sum() - 1)) + 1) / STEPS
+    power = float(np.log(threshold) / np.log(limit)) * (1 + 1e-9)  # a score equal to the limit must pass
     return QualityRules(forest, threshold, second, power)
 
 
