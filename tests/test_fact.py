@@ -149,3 +149,14 @@ def test_unchanged_rerun_rewrites_no_month(spark, tiny):
             f"DESCRIBE FORMATTED {wh.name('warehouse', 'fact_order_line')} PARTITION (_order_month = '{part.split('=')[1]}')"
         ).where("col_name = 'Location'").first()[1]
         assert now == loc
+
+
+def test_stored_rows_are_counted_as_all_rows_are(spark, monkeypatch):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (4, None), (None, "d"), (None, "e"), (None, "e")]
+    df = spark.createDataFrame(rows, "id long, v string")
+    read = lambda found: sorted(map(tuple, found.select("id", "v", "_kb_rows", "_kb_versions").collect()), key=str)
+    expected = read(W.distinct_with_counts(df, ["id", "v"], "id"))
+    assert len(expected) == 7
+    for most in (W.REPEATED_KEYS, 0):
+        monkeypatch.setattr(W, "REPEATED_KEYS", most)
+        assert read(W.distinct_stored(df, ["id", "v"], "id")) == expected
