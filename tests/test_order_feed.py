@@ -89,3 +89,15 @@ def test_erasure(spark, tiny):
     first = wh.read("warehouse", "dim_customer").checkpoint()
     erasure.erase_departed_members(wh, Q.DAY3.replace(day=4))
     assert same_rows(wh.read("warehouse", "dim_customer"), first)
+
+
+def test_a_batch_is_computed_once(spark, tiny, wh):
+    raw, runs = Q.raw(spark, tiny), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    order_feed.append_orders(wh, raw["order_header"].mapInArrow(counted, raw["order_header"].schema), raw["order_detail"], "b1", Q.DAY1)
+    assert runs.value == raw["order_header"].count() == wh.read("staging", "stg_order_header").count()
