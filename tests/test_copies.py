@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from kerbside.plans import copies
 from kerbside.plans import queries as Q
+from kerbside.plans import warehouse as W
 
 
 def test_differences_are_named(spark, tiny):
@@ -28,3 +29,11 @@ def test_only_differing_ranges_are_joined(spark):
     b = a.selectExpr("id", "if(id = 5, null, v) v", "if(id = 5, '5', w) w")
     left, right = copies.differing_rows(a, b, "id", ranges=500)
     assert 5 in {r["id"] for r in left.collect()} and left.count() == right.count() < 15
+
+
+def test_states_are_compared_with_multiplicity(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")], "id long, v string")
+    new = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "x"), (None, "d")], "id long, v string")
+    found = W.compare_states({"t": old}, {"t": new})
+    assert [tuple(r) for r in found.collect()] == [("t", 5, 6, 2)]
+    assert [tuple(r) for r in W.compare_states({"t": old}, {"t": old}).collect()] == [("t", 5, 5, 0)]
