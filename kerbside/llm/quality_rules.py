@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from kerbside.llm.words import hash_words, windows
 
@@ -239,19 +239,21 @@ def judge(docs: DataFrame, rules: QualityRules, text: str = "text", into: str =
     """Add the struct ``into``: the statistics, ``base_failed``, ``anomaly`` and ``kept``.
 
     Every input row stays, with all its columns.  A null or empty text has
-    zero counts and fails the base rules.
+    zero counts and fails the base rules.  Counts and score come from one
+    function: two would keep twice as many Python workers in memory.
     """
 
-    @pandas_udf("double")
-    def anomaly(stats: pd.DataFrame) -> pd.Series:
-        return pd.Series(rules.anomaly(stats) if len(stats) else np.zeros(0))
+    @pandas_udf(StructType([*(StructField(c, LongType()) for c in STATISTICS), StructField("anomaly", DoubleType())]))
+    def scored(texts: pd.Series) -> pd.DataFrame:
+        stats = text_statistics(texts)
+        return stats.assign(anomaly=rules.anomaly(stats) if rules.forest and len(stats) else 0.0)
 
     stat = lambda name: F.col(f"{into}.{name}")
     failed = fails_base({name: stat(name) for name in COUNTS})
-    score = anomaly(F.col(into)) if rules.forest else F.lit(0.0)
+    counts = [stat(name).alias(name) for name in STATISTICS]
     return (
-        docs.withColumn(into, _statistics_udf(F.col(text)))
-        .withColumn(into, F.col(into).withField("base_failed", failed).withField("anomaly", score))
+        docs.withColumn(into, scored(F.col(text)))
+        .withColumn(into, F.struct(*counts, failed.alias("base_failed"), stat("anomaly").alias("anomaly")))
         .withColumn(into, F.col(into).withField("kept", ~stat("base_failed") & (stat("anomaly") <= rules.threshold)))
     )
 
