@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.storage import new_folder, save
+from kerbside.operators.lookups import sized
 
 REVISIT_BYTES = 1000  # smaller payloads are always stored
 RECORDS_PER_ARCHIVE = 1_000
+REPEATED_PAYLOADS = 500_000  # so many digests are broadcast at most, about 50 MB
 _END = "\r\n\r\n"
 
 
@@ -30,6 +32,19 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(F.regexp_replace(host, r"^www\.", ""), r"\.")), ","), F.lit(")"), F.lower(rest))
 
 
+def mark_revisits(rows: DataFrame) -> DataFrame:
+    """``rows(page_id, digest, size, ...)`` with ``revisit`` and ``first``, the page that a revisit refers to.
+
+    Only payloads that occur more than once are looked up.  Unless these are
+    very many, they are sent to the pages, so that no payload is shuffled.
+    """
+    large = F.col("size") >= REVISIT_BYTES
+    repeated = rows.where(large).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeated = save(repeated, "repeated-payloads")
+    marked = rows.join(sized(repeated, repeated.count(), REPEATED_PAYLOADS), "digest", "left")
+    return marked.withColumn("revisit", F.coalesce(large & (F.col("page_id") != F.col("first")), F.lit(False)))
+
+
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write a WARC record for every row of ``pages(page_id, url, html, captured)`` into ``folder``.
 
@@ -41,10 +56,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A").alias("url"), "captured", payload.alias("html"))
     rows = rows.withColumns({"size": F.octet_length("html").cast("long"), "digest": F.sha1("html")})
-    stored = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("first"))
-    marked = rows.join(stored, "digest", "left").withColumn(
-        "revisit", F.coalesce((F.col("size") >= REVISIT_BYTES) & (F.col("page_id") != F.col("first")), F.lit(False))
-    )
+    marked = mark_revisits(rows)
     body = F.when(F.col("revisit"), "").otherwise(F.col("html"))
     fields = [
         ("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
