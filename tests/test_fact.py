@@ -160,3 +160,14 @@ def test_stored_rows_are_counted_as_all_rows_are(spark, monkeypatch):
     for most in (W.REPEATED_KEYS, 0):
         monkeypatch.setattr(W, "REPEATED_KEYS", most)
         assert read(W.distinct_stored(df, ["id", "v"], "id")) == expected
+
+
+def test_whole_table_loads_pack_their_files(spark, wh):
+    rows = spark.range(100_000).select(F.col("id").alias("country_id"), F.lit("Norway").alias("country"))
+    plain = wh.root + "/plain"
+    T.RAW_COUNTRY.conform(rows.withColumns({c: F.lit(None) for c in T.RAW_COUNTRY.names[2:]})).coalesce(1).write.option("compression", "snappy").parquet(plain)
+    before = spark.read.parquet(plain)
+    wh.write("raw", T.RAW_COUNTRY, before)
+    after = wh.read("raw", "country")
+    size = lambda df: sum(r[0] for r in df.select("_metadata.file_path", "_metadata.file_size").distinct().select("file_size").collect())
+    assert after.count() == 100_000 and size(after) < 0.8 * size(before)
